@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apflow.functions.records import is_random_uuid, message_key, record_text
-from apflow.operators import approx, averages, keyed, lateness, quality, turnover
+from apflow.operators import approx, averages, keyed, landing, lateness, quality, turnover
 from apflow.plans import jobs
 from apflow.schema import EXTRACT_HEADERS, INVOICE_FIELDS, INVOICE_SCHEMA
 from apflow.session import new_run_dir
@@ -307,3 +307,10 @@ def approx_vendor_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_frequent_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.frequent_vendors(_raw(spark, base_dir))
+
+
+# Landed files
+
+
+def late_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.late_landed_files(read_table(spark, base_dir, "invoice_deliveries"))
