@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apflow.functions.records import is_random_uuid, message_key, record_text
-from apflow.operators import approx, averages, keyed, landing, lateness, quality, turnover
+from apflow.operators import approx, averages, keyed, landing, lateness, links, names, quality, risk, turnover
 from apflow.plans import jobs
 from apflow.schema import EXTRACT_HEADERS, INVOICE_FIELDS, INVOICE_SCHEMA
 from apflow.session import new_run_dir
@@ -314,3 +314,19 @@ def approx_frequent_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.late_landed_files(read_table(spark, base_dir, "invoice_deliveries"))
+
+
+# Links, name clusters and rejection risk
+
+
+def invoice_link_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return links.invoice_link_components(_raw(spark, base_dir))
+
+
+def vendor_name_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return names.vendor_name_clusters(_raw(spark, base_dir))
+
+
+def rejection_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open invoices scored by a model trained on the settled invoices of the same extract."""
+    return risk.score_open_invoices(_typed(spark, base_dir))
