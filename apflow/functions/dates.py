@@ -19,10 +19,16 @@ DATE_PATTERN = r"^[ \t]*([0-9]+)([/-]) *([0-9]+)\2 *([0-9]+)"
 
 
 def parse_date(text: Column) -> Column:
-    """Parse a date text by the invoice date rule; NULL if it does not fit."""
-    month = F.regexp_extract(text, DATE_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(text, DATE_PATTERN, 3).try_cast("int")
-    year = F.regexp_extract(text, DATE_PATTERN, 4).try_cast("int")
+    """Parse a date text by the invoice date rule; NULL if it does not fit.
+
+    One regular-expression match takes the leading ``month sep day sep year``
+    prefix; its spaces are dropped and it is split at the separator.
+    """
+    prefix = F.regexp_replace(F.regexp_extract(text, DATE_PATTERN, 0), "[ \t]", "")
+    parts = F.split(prefix, "[/-]")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
     zero = F.lit(0)
     return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
@@ -45,11 +51,17 @@ def receipt_lag_years(received: Column, invoiced: Column) -> Column:
 def is_late(received: Column, invoiced: Column) -> Column:
     """True when received more than one year after the invoice date.
 
-    With ``m`` the difference in calendar months, a pair is late when
-    ``m > 12``, or when ``m = 12``, the receipt's day is later and the two
-    dates are not both month ends.  This is exactly ``receipt_lag_years > 1``
-    computed in integers.  NULL dates give false.
+    That is ``receipt_lag_years > 1``: with ``m`` the difference in calendar
+    months, a pair is late when ``m > 12``, or when ``m = 12``, the receipt's
+    day is later and the two dates are not both month ends.  The month lag
+    references each date once, so a filter pushed below the projection that
+    parses the dates still parses each text once.  NULL dates give false.
     """
+    return F.coalesce(month_lag(received, invoiced) > 12, F.lit(False))
+
+
+def is_late_by_calendar(received: Column, invoiced: Column) -> Column:
+    """The same rule as ``is_late``, written with calendar months and days."""
     m = (F.year(received) - F.year(invoiced)) * 12 + F.month(received) - F.month(invoiced)
     both_month_ends = (received == F.last_day(received)) & (invoiced == F.last_day(invoiced))
     late = (m > 12) | ((m == 12) & (F.dayofmonth(received) > F.dayofmonth(invoiced)) & ~both_month_ends)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from apflow.functions.records import is_random_uuid, message_key, record_text
 from apflow.operators import approx, averages, keyed, landing, lateness, links, names, quality, risk, turnover
 from apflow.plans import jobs
-from apflow.schema import EXTRACT_HEADERS, INVOICE_FIELDS, INVOICE_SCHEMA
+from apflow.schema import EXTRACT_HEADERS, INVOICE_FIELDS
 from apflow.session import new_run_dir
 from apflow.sources.csv_files import read_round_trip_csv, write_invoice_csv
 from apflow.sources.extracts import all_extracts, conform_legacy, read_table
@@ -199,22 +199,19 @@ def invoice_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keyed_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert above-average, then late rows into an empty keyed table, and read it."""
-    typed = _typed(spark, base_dir)
-    table = SnapshotTable(f"{new_run_dir(spark, 'keyed')}/keyed_invoices")
-    table.replace(spark, spark.createDataFrame([], INVOICE_SCHEMA))
-    for batch, rows in ((1, averages.above_vendor_average(typed)), (2, lateness.late_invoices(typed))):
-        table.upsert(spark, keyed.upsert_winners(rows.withColumn(keyed.BATCH, F.lit(batch))))
-    return table.read(spark)
+    """The keyed table after upserting above-average, then late rows into an empty table.
+
+    Upserting into an empty table keeps, per key, the row the upsert order
+    picks, so the table is one aggregation over the published rows.
+    """
+    return keyed.keyed_invoices(_typed(spark, base_dir))
 
 
 def keyed_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert the published rows into a copy of the stored keyed table, twice, and read it."""
+    """Upsert the published rows into a copy of the stored keyed table and read it back."""
     table = SnapshotTable(f"{new_run_dir(spark, 'store')}/keyed_invoices")
     table.replace(spark, read_table(spark, base_dir, STORE).select(*INVOICE_FIELDS))
-    updates = keyed.keyed_invoices(_typed(spark, base_dir))
-    table.upsert(spark, updates)
-    table.upsert(spark, updates)
+    table.upsert(spark, keyed.keyed_invoices(_typed(spark, base_dir)))
     return table.read(spark)
 
 

@@ -148,22 +148,25 @@ class SnapshotTable:
             raise
         return int(latest or 0)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        v = self.current_version(spark)
+    def _read_version(self, spark: SparkSession, v: int) -> DataFrame:
         if v == 0:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(self._snapshot_path(v))
 
-    def _commit(self, spark: SparkSession, state: DataFrame) -> None:
-        v = self.current_version(spark) + 1
-        state.write.mode("overwrite").parquet(self._snapshot_path(v))
-        spark.createDataFrame([(v,)], "version long").select(
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._read_version(spark, self.current_version(spark))
+
+    def _commit(self, spark: SparkSession, state: DataFrame, version: int) -> None:
+        state.write.mode("overwrite").parquet(self._snapshot_path(version))
+        spark.createDataFrame([(version,)], "version long").select(
             "version", F.current_timestamp().alias("committed_at")
         ).write.mode("append").parquet(self._log_path())
 
     def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
-        self._commit(spark, merge_keyed(self.read(spark), rows.select(*self.schema.fieldNames()), self.key))
+        v = self.current_version(spark)
+        merged = merge_keyed(self._read_version(spark, v), rows.select(*self.schema.fieldNames()), self.key)
+        self._commit(spark, merged, v + 1)
 
     def replace(self, spark: SparkSession, rows: DataFrame) -> None:
         """Make ``rows`` (one per key) the whole table."""
-        self._commit(spark, rows.select(*self.schema.fieldNames()))
+        self._commit(spark, rows.select(*self.schema.fieldNames()), self.current_version(spark) + 1)

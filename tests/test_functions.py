@@ -137,3 +137,15 @@ def test_record_text_and_keys(spark):
     )
     assert r.ok is True
     assert spark.range(1).select(is_random_uuid(F.lit("not-a-uuid")).alias("x")).first().x is False
+
+
+def test_month_lag_rule_equals_calendar_rule(spark):
+    from apflow.functions.dates import is_late_by_calendar
+
+    pairs = spark.range(731).select(F.date_add(F.lit("2019-01-01").cast("date"), F.col("id").cast("int")).alias("i"))
+    pairs = pairs.select("i", F.explode(F.sequence(F.lit(300), F.lit(430))).alias("k")).select(
+        "i", F.date_add("i", F.col("k")).alias("r")
+    )
+    differ = pairs.where(is_late(F.col("r"), F.col("i")) != is_late_by_calendar(F.col("r"), F.col("i")))
+    assert pairs.count() == 731 * 131
+    assert differ.count() == 0
