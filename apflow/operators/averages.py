@@ -41,18 +41,23 @@ def above_vendor_average(typed: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     the 17 fields.
     """
     averages = vendor_average(typed)
-    return (
-        typed.join(averages, VENDOR, "inner")
-        .where(F.col(TOTAL) > F.col("avg_total"))
-        .select(*INVOICE_FIELDS, *carry)
-    )
+    return typed.join(averages, VENDOR, "inner").where(is_above()).select(*INVOICE_FIELDS, *carry)
+
+
+def is_above():
+    """Total strictly above the vendor's mean; NULL on either side gives false.
+
+    Written with ``coalesce`` so the optimizer infers no not-NULL filter on
+    the total, which would evaluate the amount rule a second time on every row.
+    """
+    return F.coalesce(F.col(TOTAL) > F.col("avg_total"), F.lit(False))
 
 
 def above_average_share_by_vendor(typed: DataFrame) -> DataFrame:
     """Per vendor: rows, rows above the vendor's mean, and their share."""
     averages = vendor_average(typed)
     flagged = typed.join(averages, VENDOR, "inner").select(
-        VENDOR, (F.col(TOTAL) > F.col("avg_total")).alias("above")
+        VENDOR, is_above().alias("above")
     )
     return (
         flagged.groupBy(VENDOR)
