@@ -6,8 +6,8 @@
   dataset where no broker is reachable.  Messages carry ``batch`` and ``run``
   headers so a consumer can tell publishes apart.
 * ``CassandraTable`` upserts rows by key through the Cassandra connector;
-  ``SnapshotTable`` gives the same upsert semantics on files, writing each
-  state as a new snapshot and committing it by appending to a version log.
+  ``SnapshotTable`` gives the same upsert semantics on files: a base snapshot
+  plus per-upsert deltas, merged by key when read.
 
 Every sink raises if its write fails.  Writes run on the executors; nothing
 passes through the driver.
@@ -19,12 +19,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from apflow.functions.records import message_key, record_text
-from apflow.operators.keyed import merge_keyed
 from apflow.schema import INVOICE_SCHEMA, KEY_FIELD
 
 
@@ -114,18 +114,28 @@ class CassandraTable:
 
 
 _VERSION_LOG_SCHEMA = StructType(
-    [StructField("version", LongType(), False), StructField("committed_at", TimestampType(), False)]
+    [
+        StructField("version", LongType(), False),
+        StructField("kind", StringType(), False),
+        StructField("committed_at", TimestampType(), False),
+    ]
 )
+BASE = "base"
+DELTA = "delta"
+VERSION = "version"
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A keyed table on files: each state is a full snapshot under ``root``.
-
-    An upsert merges the rows into the current snapshot and writes the
-    result as snapshot ``n + 1``; appending ``n + 1`` to the version log then
-    commits it.  A write stopped before the commit leaves the current
-    snapshot untouched, and the retry overwrites the unfinished one.
+    """A keyed table on files: a base snapshot plus upsert deltas, merged when read.
+
+    ``replace`` writes a new base version holding the whole table; ``upsert``
+    writes only the given rows (one per key) as a new delta version, so its
+    cost grows with the rows written, not with the table.  A version counts
+    once its number is appended to the version log; a write stopped before
+    that is ignored and the retry overwrites it.  Reading takes, per key, the
+    row of the latest version since the last base, a grouped maximum that is
+    combined map-side.  ``compact`` folds the deltas into a new base.
     """
 
     root: str
@@ -135,38 +145,60 @@ class SnapshotTable:
     def _log_path(self) -> str:
         return f"{self.root}/versions"
 
+    def _versions_path(self) -> str:
+        return f"{self.root}/snapshots"
+
     def _snapshot_path(self, version: int) -> str:
-        return f"{self.root}/snapshots/version={version}"
+        return f"{self._versions_path()}/{VERSION}={version}"
 
-    def current_version(self, spark: SparkSession) -> int:
+    def _log(self, spark: SparkSession) -> list[tuple[int, str]]:
+        """Committed (version, kind) pairs; one row per commit, so small."""
         try:
             log = spark.read.schema(_VERSION_LOG_SCHEMA).parquet(self._log_path())
-            latest = log.agg(F.max("version")).first()[0]
-        except Exception as e:
+            return sorted((int(r.version), r.kind) for r in log.select(VERSION, "kind").collect())
+        except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return 0
+                return []
             raise
-        return int(latest or 0)
 
-    def _read_version(self, spark: SparkSession, v: int) -> DataFrame:
-        if v == 0:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._snapshot_path(v))
+    def current_version(self, spark: SparkSession) -> int:
+        log = self._log(spark)
+        return log[-1][0] if log else 0
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._read_version(spark, self.current_version(spark))
-
-    def _commit(self, spark: SparkSession, state: DataFrame, version: int) -> None:
-        state.write.mode("overwrite").parquet(self._snapshot_path(version))
-        spark.createDataFrame([(version,)], "version long").select(
-            "version", F.current_timestamp().alias("committed_at")
+        log = self._log(spark)
+        bases = [v for v, kind in log if kind == BASE]
+        base = bases[-1] if bases else 0
+        live = [v for v, _ in log if v >= base]
+        if not live:
+            return spark.createDataFrame([], self.schema)
+        full = StructType([*self.schema.fields, StructField(VERSION, LongType(), False)])
+        versions = spark.read.schema(full).parquet(self._versions_path()).where(F.col(VERSION).isin(live))
+        if live == [base]:
+            return versions.select(*self.schema.fieldNames())
+        others = [c for c in self.schema.fieldNames() if c != self.key]
+        latest = versions.groupBy(self.key).agg(
+            F.max(F.struct(F.col(VERSION), F.struct(*[F.col(c) for c in others]).alias("row"))).alias("_m")
+        )
+        return latest.select(self.key, *[F.col(f"_m.row.{c}").alias(c) for c in others]).select(
+            *self.schema.fieldNames()
+        )
+
+    def _commit(self, spark: SparkSession, rows: DataFrame, kind: str) -> None:
+        version = self.current_version(spark) + 1
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._snapshot_path(version))
+        spark.createDataFrame([(version, kind)], "version long, kind string").select(
+            VERSION, "kind", F.current_timestamp().alias("committed_at")
         ).write.mode("append").parquet(self._log_path())
 
     def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
-        v = self.current_version(spark)
-        merged = merge_keyed(self._read_version(spark, v), rows.select(*self.schema.fieldNames()), self.key)
-        self._commit(spark, merged, v + 1)
+        """Replace rows by key with ``rows``, which must hold one row per non-NULL key."""
+        self._commit(spark, rows.where(F.col(self.key).isNotNull()), DELTA)
 
     def replace(self, spark: SparkSession, rows: DataFrame) -> None:
         """Make ``rows`` (one per key) the whole table."""
-        self._commit(spark, rows.select(*self.schema.fieldNames()), self.current_version(spark) + 1)
+        self._commit(spark, rows, BASE)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the deltas into a new base version."""
+        self.replace(spark, self.read(spark).checkpoint())

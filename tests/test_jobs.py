@@ -121,3 +121,29 @@ def test_full_run_counts_and_rerun_ends_in_same_state(spark, small_dir):
         "top_vendors": 5,
     }
     assert all(line.startswith("[") and line.endswith("]") for line in lines)
+
+
+def test_keyed_table_upserts_deltas_and_compacts(spark):
+    from apflow.schema import INVOICE_SCHEMA
+    from apflow.sources.sinks import SnapshotTable
+
+    def rows(*pairs):
+        out = []
+        for key, vendor in pairs:
+            d = {f.name: None for f in INVOICE_SCHEMA.fields}
+            d.update(invoiceno=key, invoicevendorname=vendor)
+            out.append(d)
+        return spark.createDataFrame(out, INVOICE_SCHEMA)
+
+    table = SnapshotTable(os.path.join(scratch(), "keyed"))
+    assert table.read(spark).count() == 0
+    table.replace(spark, rows(("A", "a0"), ("B", "b0")))
+    table.upsert(spark, rows(("A", "a1"), ("C", "c1")))
+    table.upsert(spark, rows(("C", "c2"), (None, "dropped")))
+    table.upsert(spark, rows(("C", "c2")))
+    want = [("A", "a1"), ("B", "b0"), ("C", "c2")]
+    assert sorted((r.invoiceno, r.invoicevendorname) for r in table.read(spark).collect()) == want
+    table.compact(spark)
+    assert sorted((r.invoiceno, r.invoicevendorname) for r in table.read(spark).collect()) == want
+    table.replace(spark, rows(("Z", "z")))
+    assert [(r.invoiceno, r.invoicevendorname) for r in table.read(spark).collect()] == [("Z", "z")]
