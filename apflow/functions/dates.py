@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^[ \t]*([0-9]+)([/-]) *([0-9]+)\2 *([0-9]+)"
 
+#: The last year whose days all fit Spark's date type.
+LAST_YEAR = 5_881_579
+
 
 def parse_date(text: Column) -> Column:
     """Parse a date text by the invoice date rule; NULL if it does not fit.
@@ -29,8 +32,10 @@ def parse_date(text: Column) -> Column:
     month = F.get(parts, 0).try_cast("int")
     day = F.get(parts, 1).try_cast("int")
     year = F.get(parts, 2).try_cast("int")
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    last_day = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    real = month.between(1, 12) & day.between(1, last_day) & year.between(0, LAST_YEAR)
+    return F.when(real, F.make_date(year, month, day))
 
 
 def is_bad_date(text: Column) -> Column:

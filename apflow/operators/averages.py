@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apflow.schema import INVOICE_FIELDS
+from apflow.session import stored
 from apflow.sql_reference import ALL_TYPED_CTE, TYPED_CTE
 
 VENDOR = "invoicevendorname"
@@ -39,8 +40,11 @@ def above_vendor_average(typed: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     NaN compares equal to itself and above every number, so a vendor whose
     mean is NaN returns nothing.  ``carry`` names extra columns kept beside
     the 17 fields.
+
+    The averages are stored first: when they are small, Spark then broadcasts
+    them and never shuffles whole invoices by vendor.
     """
-    averages = vendor_average(typed)
+    averages = stored(vendor_average(typed), "vendor-averages")
     return typed.join(averages, VENDOR, "inner").where(is_above()).select(*INVOICE_FIELDS, *carry)
 
 

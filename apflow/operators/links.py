@@ -1,13 +1,9 @@
 """Invoices connected through shared purchase orders or shared invoice numbers.
 
 The graph has one node per distinct invoice number and per distinct
-purchase-order text, and an edge for every row holding both.  Components are
-found by iterative minimum-label propagation over the edge table: each round
-is two joins and two grouped minimums (invoice -> order -> invoice), all
-combined map-side, so a placeholder order such as ``N/A`` that links a third
-of all invoices is split across tasks by the join, never gathered into one.
-Labels are checkpointed every round to keep the plan short, and rounds stop
-when no label changes.
+purchase-order text, and an edge for every row holding both.  A placeholder
+order such as ``N/A`` may link a third of all invoices; see
+``apflow.operators.components`` for how that stays spread over tasks.
 """
 
 from __future__ import annotations
@@ -15,55 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apflow.operators.components import connected_components
+
 INVOICE = "invoiceno"
 ORDER = "pono"
 
 
-class NoConvergence(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
-
-
-def link_edges(raw: DataFrame, invoice_col: str = "InvoiceNo", order_col: str = "PONo") -> DataFrame:
-    """Distinct (invoice number, purchase order) pairs from rows holding both."""
-    return (
-        raw.where(F.col(invoice_col).isNotNull() & F.col(order_col).isNotNull())
-        .select(F.col(invoice_col).alias(INVOICE), F.col(order_col).alias(ORDER))
-        .distinct()
-    )
-
-
-def invoice_link_components(
-    raw: DataFrame,
-    invoice_col: str = "InvoiceNo",
-    order_col: str = "PONo",
-    max_rounds: int = 1000,
-) -> DataFrame:
+def invoice_link_components(raw: DataFrame, invoice_col: str = "InvoiceNo", order_col: str = "PONo") -> DataFrame:
     """Per distinct invoice number: its component (smallest invoice number in it) and size.
 
-    Raises ``NoConvergence`` rather than return partial components if the
-    labels still change after ``max_rounds`` rounds.
+    Nodes carry a letter for their kind.  Invoices sort before orders, so the
+    smallest node of a component is its smallest invoice number.
     """
-    edges = link_edges(raw, invoice_col, order_col).checkpoint()
-    labels = (
-        raw.where(F.col(invoice_col).isNotNull())
-        .select(F.col(invoice_col).alias(INVOICE))
-        .distinct()
-        .withColumn("label", F.col(INVOICE))
-        .checkpoint()
+    rows = raw.where(F.col(invoice_col).isNotNull()).select(
+        F.concat(F.lit("i"), F.col(invoice_col)).alias("invoice"), F.concat(F.lit("p"), F.col(order_col)).alias("order")
     )
-    for _ in range(max_rounds):
-        order_labels = edges.join(labels, INVOICE).groupBy(ORDER).agg(F.min("label").alias("label"))
-        reached = edges.join(order_labels, ORDER).groupBy(INVOICE).agg(F.min("label").alias("reached"))
-        updated = (
-            labels.join(reached, INVOICE, "left")
-            .select(INVOICE, F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), INVOICE).where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
-            break
-    else:
-        raise NoConvergence(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_invoices"))
-    return labels.join(sizes, "label").select(INVOICE, F.col("label").alias("component"), "component_invoices")
+    alone = F.coalesce("order", "invoice").alias("order")
+    nodes = connected_components(rows.select("invoice", alone), "invoice", "order").where(F.col("node").startswith("i"))
+    labels = nodes.select(F.expr("substring(node, 2)").alias(INVOICE), F.expr("substring(component, 2)").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_invoices"))
+    return labels.join(sizes, "component").select(INVOICE, "component", "component_invoices")

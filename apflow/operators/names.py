@@ -1,10 +1,11 @@
 """Vendor name spellings that denote the same vendor.
 
 Two spellings fall in one cluster when they share a cluster key: the name
-in lower case with accents folded, punctuation removed, ``&`` read as
-``and``, white space collapsed, and trailing legal-form words dropped
-(``Ltd``, ``LLC``, ``GmbH``, ``S.A.``, ...).  The key is a column
-expression, so clustering is one grouped aggregation.
+in lower case with accents folded, ``&`` read as ``and``, punctuation and white
+space as single spaces, and a legal form at the end in its short spelling
+(``Limited`` as ``ltd``, ``L.L.C.`` as ``llc``).  Different legal forms are
+different companies and stay apart.  The key is a column expression, so
+clustering is one grouped aggregation.
 """
 
 from __future__ import annotations
@@ -12,13 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apflow.functions.text import strip_space
-
-# Legal-form words dropped from the end of a vendor name, after punctuation is removed.
-LEGAL_FORMS: tuple[str, ...] = (
-    "ltd", "limited", "llc", "inc", "incorporated", "corp", "corporation", "co", "company",
-    "gmbh", "ag", "sa", "sas", "srl", "bv", "nv", "plc", "pty", "pte", "lp", "llp", "group",
-)
+# Long spellings of legal forms and the short ones they equal.
+LEGAL_FORMS: dict[str, str] = {
+    "limited": "ltd", "incorporated": "inc", "corporation": "corp", "company": "co",
+}
 
 # Accented letters and the plain letters they fold to, position by position.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
@@ -26,13 +24,13 @@ PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
 
 def cluster_key(name: Column) -> Column:
-    """The cluster key of a vendor name; NULL for NULL or empty names."""
-    k = F.translate(F.lower(strip_space(name)), ACCENTED, PLAIN)
+    """The cluster key of a vendor name; NULL for NULL names and names without letters or digits."""
+    k = F.translate(F.lower(name), ACCENTED, PLAIN)
     k = F.regexp_replace(k, "&", " and ")
-    k = F.regexp_replace(k, r"[^\p{L}\p{N} ]+", "")
-    k = F.trim(F.regexp_replace(k, r"\s+", " "))
-    forms = "|".join(LEGAL_FORMS)
-    k = F.regexp_replace(k, rf"( ({forms}))+$", "")
+    k = F.regexp_replace(k, r"(?<=(^|[^\p{L}\p{N}])\p{L})\.(?=\p{L}(\.|[^\p{L}\p{N}]|$))", "")
+    k = F.trim(F.regexp_replace(k, r"[^\p{L}\p{N}]+", " "))
+    for long, short in LEGAL_FORMS.items():
+        k = F.regexp_replace(k, f" {long}$", f" {short}")
     return F.when(k != "", k)
 
 

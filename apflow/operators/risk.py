@@ -7,8 +7,8 @@ open: the match status, vendor, paying organisation, accounting profile,
 whether a purchase order is cited, the size and sign of the total, the days
 from invoice date to receipt, and the invoice month.  Open invoices
 (pending, approved, on hold) are then scored.  Everything runs in Spark ML:
-the indexers' vocabularies hold one entry per distinct category, and
-training and scoring are distributed.
+categories are hashed into a fixed number of features, so no list of
+vendors passes through the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,9 @@ from apflow.functions.status import canonical_status
 from apflow.functions.text import normal_form
 
 CATEGORIES: tuple[str, ...] = ("invoicematchstatusdesc", "invoicevendorname", "payingorg", "distributionprofile")
-NUMERIC: tuple[str, ...] = ("log_total", "is_credit", "has_po", "lag_days_f", "lag_missing", "month_f")
+NUMERIC: tuple[str, ...] = ("log_total", "is_credit", "has_po", "log_lag", "lag_missing", "month_f", "not_finite")
+#: Features that the categories share.
+HASHED_FEATURES = 1 << 14
 OPEN_STATUSES: tuple[str, ...] = ("pending", "approved", "on hold")
 
 
@@ -36,30 +38,26 @@ def risk_features(typed: DataFrame) -> DataFrame:
     invoiced = parse_date(F.col("invoicedate"))
     lag = lag_days(parse_date(F.col("invoicerecvddate")), invoiced)
     total = F.col("invoicetotal")
+    finite = ~F.isnan(total) & (F.abs(total) < float("inf"))
     return typed.select(
         "*",
         F.when(settled_as.isin("Rejected", "Exception"), 1.0).when(settled_as == "Paid-in-Full", 0.0).alias("label"),
         normal_form(F.col("invoicestatusdesc")).isin(*OPEN_STATUSES).alias("is_open"),
-        F.coalesce(F.log1p(F.abs(F.when(~F.isnan(total), total))), F.lit(0.0)).alias("log_total"),
+        F.coalesce(F.log1p(F.abs(F.when(finite, total))), F.lit(0.0)).alias("log_total"),
+        F.when(~finite, 1.0).otherwise(0.0).alias("not_finite"),
         F.when(total < 0, 1.0).otherwise(0.0).alias("is_credit"),
         F.when(F.col("pono").isNotNull() & (normal_form(F.col("pono")) != "n/a"), 1.0).otherwise(0.0).alias("has_po"),
-        F.coalesce(F.least(F.greatest(lag, F.lit(-365)), F.lit(1095)).cast("double"), F.lit(0.0)).alias("lag_days_f"),
+        F.coalesce(F.signum(lag) * F.log1p(F.abs(lag)), F.lit(0.0)).alias("log_lag"),
         F.when(lag.isNull(), 1.0).otherwise(0.0).alias("lag_missing"),
         F.coalesce(F.month(invoiced).cast("double"), F.lit(0.0)).alias("month_f"),
     )
 
 
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORIES
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORIES], *NUMERIC], outputCol="features")
+    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=HASHED_FEATURES)
+    assembler = VectorAssembler(inputCols=["categories", *NUMERIC], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])
 
 
 def train_risk_model(typed: DataFrame, reg_param: float = 0.01) -> PipelineModel:

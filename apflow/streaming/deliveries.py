@@ -4,12 +4,12 @@ Landed files arrive in a folder; each row is one data line with its file's
 ``file_name``, ``line_no`` and ``delivered_at`` before the 17 invoice fields.
 A file is taken once, under its name, from its first delivery: a later
 delivery of a name already taken is ignored, and a line repeated outright
-counts once.
+counts once.  The lines of one delivery may arrive over several batches.
 
 One ``foreachBatch`` function does the work of each micro-batch with batch
-DataFrames.  It finds each file's first delivery in the batch, drops files
-taken by earlier batches (an anti-join against the per-file register, one
-row per file), types the lines, and writes every output of the batch to that
+DataFrames.  It finds each file's first delivery in the batch, drops lines
+of later deliveries (a join with the per-file register, one row per file and
+batch), types the lines, and writes every output of the batch to that
 batch's own partition (see ``BatchLedger``).  The outputs are
 
 * ``lines``: the taken, typed lines;
@@ -119,18 +119,38 @@ def read_landed_lines(
     return reader.parquet(folder)
 
 
-def take_first_deliveries(batch: DataFrame, taken_before: DataFrame | None = None) -> DataFrame:
+def read_landed_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a table that is one Parquet file or a folder to which part files are added.
+
+    A file source takes only folders and patterns, so the path is given as a pattern that matches just itself.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def take_first_deliveries(
+    batch: DataFrame, taken_before: DataFrame | None = None, lines_before: DataFrame | None = None
+) -> DataFrame:
     """The lines of each file's first delivery, one per (file, line), typed.
 
-    ``taken_before`` lists files taken by earlier batches; their lines are
-    ignored.  The per-file minimum is an aggregate joined back, so a large
-    file is never gathered into one task.
+    ``taken_before`` lists the files taken by earlier batches with the time of
+    the delivery taken.  One delivery may be spread over several batches: its
+    further lines are taken too, unless ``lines_before`` holds them already,
+    while lines of a later delivery are ignored.  The per-file minimum is an
+    aggregate joined back, so a large file is never gathered into one task.
     """
     first = batch.groupBy(FILE_NAME).agg(F.min(DELIVERED_AT).alias("_first_at"))
     if taken_before is not None:
-        first = first.join(taken_before.select(FILE_NAME), FILE_NAME, "left_anti")
+        known = taken_before.groupBy(FILE_NAME).agg(F.min(DELIVERED_AT).alias("_known_at"))
+        first = first.join(known, FILE_NAME, "left").select(
+            FILE_NAME, F.coalesce("_known_at", "_first_at").alias("_first_at")
+        )
     lines = batch.join(first, FILE_NAME).where(F.col(DELIVERED_AT) == F.col("_first_at")).drop("_first_at")
     lines = lines.dropDuplicates([FILE_NAME, LINE_NO])
+    if lines_before is not None:
+        lines = lines.join(lines_before.select(FILE_NAME, LINE_NO), [FILE_NAME, LINE_NO], "left_anti")
     typed = typed_invoices(lines, keep=DELIVERY_FIELDS)
     return typed.select(*DELIVERY_FIELDS, *INVOICE_FIELDS)
 
@@ -177,7 +197,10 @@ class DeliveryStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take the batch's new lines and write every output for ``batch_id``."""
         spark = batch.sparkSession
-        taken = take_first_deliveries(batch, self.files.read(spark, before=batch_id))
+        files = self.files.read(spark, before=batch_id)
+        continued = files.join(batch.select(FILE_NAME, DELIVERED_AT), [FILE_NAME, DELIVERED_AT], "left_semi")
+        lines = None if continued.isEmpty() else self.lines.read(spark, before=batch_id)
+        taken = take_first_deliveries(batch, files, lines)
         self.lines.write(taken, batch_id)
         this_batch = self.lines.read_batch(spark, batch_id)
         self.files.write(this_batch.groupBy(FILE_NAME).agg(F.min(DELIVERED_AT).alias(DELIVERED_AT)), batch_id)

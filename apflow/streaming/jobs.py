@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from apflow.schema import INVOICE_FIELDS
 from apflow.session import new_run_dir
 from apflow.sources.extracts import read_table
-from apflow.streaming.deliveries import DeliveryStream, read_landed_lines
+from apflow.streaming.deliveries import DeliveryStream, read_landed_table
 
 DELIVERIES_FILE = "invoice_deliveries.parquet"
 
@@ -23,7 +23,7 @@ DELIVERIES_FILE = "invoice_deliveries.parquet"
 def drain(spark: SparkSession, base_dir: str, outputs: Iterable[str] = (), root: str | None = None) -> DeliveryStream:
     """Run the ingestion over the landed files until all are taken."""
     stream = DeliveryStream(root or new_run_dir(spark, "deliveries"), outputs)
-    query = stream.start(read_landed_lines(spark, base_dir, DELIVERIES_FILE))
+    query = stream.start(read_landed_table(spark, f"{base_dir}/{DELIVERIES_FILE}"))
     query.awaitTermination()
     return stream
 

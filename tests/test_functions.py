@@ -149,3 +149,10 @@ def test_month_lag_rule_equals_calendar_rule(spark):
     differ = pairs.where(is_late(F.col("r"), F.col("i")) != is_late_by_calendar(F.col("r"), F.col("i")))
     assert pairs.count() == 731 * 131
     assert differ.count() == 0
+
+
+def test_dates_at_the_edges_of_the_calendar(spark):
+    texts = ["03/07/300000", "01/01/5881580", "12/31/5881579", "02/29/1900", "02/29/2000", "04/31/2021", "00/10/2021"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    days = df.select(F.year(parse_date(F.col("t"))).alias("y")).collect()
+    assert [r.y for r in days] == [300000, None, 5881579, None, 2000, None, None]

@@ -62,11 +62,9 @@ def test_cluster_key_folds_spellings(spark):
     names = ["Acme Corp", "ACME CORP.", " acme corp", "Acme", "Café & Co Ltd", "Cafe and Co", "Zed GmbH"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     keys = [r.k for r in df.select(cluster_key(F.col("n")).alias("k")).collect()]
-    assert keys[:4] == ["acme"] * 4
-    assert keys[4] == keys[5] == "cafe and"
-    assert keys[6] == "zed"
+    assert keys == [*["acme corp"] * 3, "acme", "cafe and co ltd", "cafe and co", "zed gmbh"]
     clusters = vendor_name_clusters(spark.createDataFrame([(n,) for n in names], "InvoiceVendorName string"))
-    assert clusters.where(F.col("cluster_key") == "acme").count() == 4
+    assert clusters.where(F.col("cluster_key") == "acme corp").count() == 3
 
 
 def test_risk_model_beats_chance_on_held_out_invoices(spark, mid_dir):
@@ -75,3 +73,24 @@ def test_risk_model_beats_chance_on_held_out_invoices(spark, mid_dir):
     scored = score_open_invoices(typed)
     assert scored.where((F.col("rejection_risk") < 0) | (F.col("rejection_risk") > 1)).count() == 0
     assert scored.count() > 0
+
+
+def test_names_keep_words_and_legal_forms_apart(spark):
+    names = ["Acme\tCorp", "Acme\u00a0Corp.", "Acme Corporation", "Zelquist Catering GmbH", "Zelquist Catering Inc", "Bo L.L.C.", "Bo LLC", "--"]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    keys = [r.k for r in df.select(cluster_key(F.col("n")).alias("k")).collect()]
+    assert keys == ["acme corp"] * 3 + ["zelquist catering gmbh", "zelquist catering inc", "bo llc", "bo llc", None]
+
+
+def test_long_chain_of_links_settles(spark):
+    rows = [(f"I{i:05d}", f"P{i + d:05d}") for i in range(3000) for d in (0, 1)]
+    got = invoice_link_components(spark.createDataFrame(rows, "InvoiceNo string, PONo string"))
+    assert got.select("component", "component_invoices").distinct().collect() == [("I00000", 3000)]
+    assert got.count() == 3000
+
+
+def test_risk_model_takes_totals_that_are_not_finite(spark, small_dir):
+    typed = typed_invoices(read_table(spark, small_dir, "ap_invoices"))
+    odd = F.when(F.rand(1) < 0.1, float("inf")).when(F.rand(2) < 0.1, float("nan")).otherwise(F.col("invoicetotal"))
+    scored = score_open_invoices(typed.withColumn("invoicetotal", odd))
+    assert scored.where(F.col("rejection_risk").between(0, 1)).count() == scored.count() > 0

@@ -45,6 +45,12 @@ def test_rankings_use_top_k(spark, small_dir):
 
 
 def test_vendor_average_is_partially_aggregated(spark, small_dir):
+    typed = typed_invoices(read_table(spark, small_dir, "ap_invoices"))
+    assert "partial_avg" in plan(averages.vendor_average(typed))
+
+
+def test_small_averages_join_without_moving_invoices(spark, small_dir):
     typed = typed_invoices(read_table(spark, small_dir, "ap_invoices"))
     p = plan(averages.above_vendor_average(typed))
-    assert "partial_avg" in p
+    assert "BroadcastHashJoin" in p
+    assert "hashpartitioning" not in p

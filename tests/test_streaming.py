@@ -6,10 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from apflow.sources.extracts import read_table
-from apflow.streaming.deliveries import DeliveryStream, read_landed_lines, take_first_deliveries
+from apflow.streaming.deliveries import DeliveryStream, read_landed_lines, read_landed_table, take_first_deliveries
 from tests.compare import rows_of
 
 OUTPUTS = ("vendor_totals", "vendor_turnover", "day_counts", "store_updates", "alerts")
@@ -84,7 +85,30 @@ def test_later_delivery_of_a_taken_file_is_ignored(spark, landing):
     redelivered = source.where(F.col("file_name") == first_file).withColumn(
         "delivered_at", F.col("delivered_at") + F.expr("INTERVAL 3 DAYS")
     ).withColumn("InvoiceTotal", F.lit("1.00"))
-    taken = take_first_deliveries(redelivered, taken_before=source.select("file_name").distinct())
+    taken = take_first_deliveries(redelivered, taken_before=source.select("file_name", "delivered_at").distinct())
     assert taken.count() == 0
     both = take_first_deliveries(source.unionByName(redelivered))
     assert both.where(F.col("file_name") == first_file).where(F.col("invoicetotal") == 1.0).count() == 0
+
+
+@pytest.mark.parametrize("stop_at", [None, 2])
+def test_one_delivery_over_several_batches_is_taken_whole(spark, odd_dir, stop_at):
+    deliveries = read_table(spark, odd_dir, "invoice_deliveries").limit(300)
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "landed.parquet")
+    lines = deliveries.select(
+        F.lit("one.csv").alias("file_name"),
+        F.row_number().over(Window.orderBy("file_name", "line_no")).alias("line_no"),
+        F.lit("2024-07-01 00:00:00").cast("timestamp").alias("delivered_at"),
+        *deliveries.columns[3:],
+    )
+    lines.unionByName(lines.limit(20)).repartition(4).write.parquet(folder)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    if stop_at is not None:
+        first = StopAfter(root, OUTPUTS)
+        first.fail_at = stop_at
+        with pytest.raises(Exception):
+            first.start(read_landed_table(spark, folder, max_files_per_trigger=1)).awaitTermination()
+    stream = DeliveryStream(root, OUTPUTS)
+    stream.start(read_landed_table(spark, folder, max_files_per_trigger=1)).awaitTermination()
+    taken = stream.taken_lines(spark)
+    assert taken.count() == taken.select("file_name", "line_no").distinct().count() == lines.count()
