@@ -29,6 +29,8 @@ from apflow.llm.blocks import block_count, hash_block
 
 #: Words given to the tokenizer at once, which bounds the memory of its results.
 ENCODE_BATCH = 5_000
+#: Rows decoded at once.
+DECODE_BATCH = 500
 
 
 @lru_cache(maxsize=2)
@@ -162,7 +164,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_c
     def look_up(batches):
         pieces = _pieces(tokenizer_file)
         decoder = _tokenizer(tokenizer_file).decoder
-        for batch in batches:
+        for batch in (b.slice(at, DECODE_BATCH) for b in batches for at in range(0, b.num_rows, DECODE_BATCH)):
             lists = batch.column(ids_col)
             ids, rows = lists.flatten(), pc.list_parent_indices(lists)
             known = pc.fill_null(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), False)

@@ -25,7 +25,7 @@ UNKNOWN = "und"
 #: Bytes read at once; longer words are read in pieces.
 WIDTH = 16
 #: Words whose results a worker remembers before it starts afresh, and words given to the network at once.
-REMEMBERED, AT_ONCE = 200_000, 2_048
+REMEMBERED, AT_ONCE = 100_000, 2_048
 
 
 @dataclass

@@ -30,6 +30,8 @@ COMMON, TYPICAL = 3_000, 3_000
 #: A typical phrase is this many times as frequent in its class (natural logarithm), and stands out by one of
 #: these numbers of standard errors; the number that separates held-back labels best is taken.
 RATIO, DEVIATIONS = 2.0, (2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+#: How many numbers describe the savings of a text.
+NUMBERS = 7
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -158,9 +160,9 @@ def fit(texts: Sequence[str | None], toxic: np.ndarray) -> ToxicityModel:
     for least in DEVIATIONS:
         parts = [_joined((p for z, p in found if z >= least), TYPICAL) for found in typical]
         model = ToxicityModel(*(p + common + b" " for p in parts))
-        x = np.array([model.numbers(t) for t in rest]).reshape(len(rest), -1)
+        x = np.array([model.numbers(t) for t in rest]).reshape(-1, NUMBERS)
         if not len(rest):
-            x, y = np.zeros((2, 7)), np.array([0.0, 1.0])
+            x, y = np.zeros((2, NUMBERS)), np.array([0.0, 1.0])
         center, scale, weights = _logistic(x, y)
         model = ToxicityModel(model.toxic, model.ordinary, *(tuple(v.tolist()) for v in (center, scale, weights)))
         p = np.clip(model.probability(x), 1e-6, 1 - 1e-6)
@@ -189,8 +191,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = np.array([model.numbers(t) for t in batch.column(text_col).to_pylist()]).reshape(batch.num_rows, -1)
-            found = pa.array(model.probability(numbers) if batch.num_rows else [], pa.float64())
+            numbers = np.array([model.numbers(t) for t in batch.column(text_col).to_pylist()]).reshape(-1, NUMBERS)
+            found = pa.array(model.probability(numbers), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, score_col])
 
     return docs.mapInArrow(scan, docs.withColumn(score_col, F.lit(0.0)).schema)
