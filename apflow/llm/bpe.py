@@ -15,13 +15,14 @@ that drop white space before they merge.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,9 +65,14 @@ def _words_by_share(texts: list[bytes], shares: int) -> list[list[bytes]]:
     return dealt
 
 
+def _packed(values: Iterable[bytes]) -> pa.Array:
+    """Compressed values, which keeps the shuffle small."""
+    return pa.array(map(zstandard.compress, values), pa.binary())
+
+
 def _ask(shares: int) -> Callable[[pa.Table], pa.Table]:
     def ask(block: pa.Table) -> pa.Table:
-        dealt = [(share, b" ".join(w)) for share, w in enumerate(_words_by_share(_texts(block["text"]), shares)) if w]
+        dealt = [(share, zstandard.compress(b" ".join(w))) for share, w in enumerate(_words_by_share(_texts(block["text"]), shares)) if w]
         return pa.table(
             {
                 "block": pa.array([block["block"][0].as_py()] * len(dealt), pa.int32()),
@@ -81,7 +87,7 @@ def _ask(shares: int) -> Callable[[pa.Table], pa.Table]:
 def _answer(path: str) -> Callable[[pa.Table], pa.Table]:
     def answer(asked: pa.Table) -> pa.Table:
         kind = _id_type(path)
-        lists = [x.split(b" ") for x in asked["words"].to_pylist()]
+        lists = [zstandard.decompress(x).split(b" ") for x in asked["words"].to_pylist()]
         distinct = list(set().union(*lists))
         ids: dict[bytes, bytes] = {}
         for at in range(0, len(distinct), ENCODE_BATCH):
@@ -93,25 +99,27 @@ def _answer(path: str) -> Callable[[pa.Table], pa.Table]:
             {
                 "block": asked["block"],
                 "share": asked["share"],
-                "sizes": pa.array([np.fromiter(map(len, x), np.uint32, len(x)).tobytes() for x in found], pa.binary()),
-                "ids": pa.array([b"".join(x) for x in found], pa.binary()),
+                "sizes": _packed(np.fromiter(map(len, x), np.uint32, len(x)).tobytes() for x in found),
+                "ids": _packed(map(b"".join, found)),
+                "width": pa.array([kind.itemsize] * len(found), pa.int32()),
             }
         )
 
     return answer
 
 
-def _put_back(path: str, shares: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _put_back(shares: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def put_back(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = _texts(block["text"])
         ids: dict[bytes, bytes] = {}
         if texts:
             dealt = _words_by_share(texts, shares)
             for share, sizes, found in zip(*(answers[c].to_pylist() for c in ("share", "sizes", "ids")), strict=True):
-                ends = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist()
+                ends = np.cumsum(np.frombuffer(zstandard.decompress(sizes), np.uint32), dtype=np.int64).tolist()
+                found = zstandard.decompress(found)
                 ids.update(zip(dealt[share], (found[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
         rows = [b"".join(map(ids.__getitem__, text.split())) for text in texts]
-        kind = _id_type(path)
+        kind = np.dtype(f"u{max(answers['width'].to_pylist(), default=4)}")
         ends = np.cumsum([0, *(len(r) // kind.itemsize for r in rows)])
         values = np.frombuffer(b"".join(rows), kind).astype(np.int32)
         return pa.table({"doc_id": block["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))})
@@ -132,12 +140,12 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     blocked = rows.select(hash_block(n, F.col("doc_id"), F.col("text")).alias("block"), "doc_id", "text")
     asked = blocked.groupBy("block").applyInArrow(_ask(n), "block int, share int, words binary")
     answers = asked.groupBy("share").applyInArrow(
-        _answer(tokenizer_file), "block int, share int, sizes binary, ids binary"
+        _answer(tokenizer_file), "block int, share int, sizes binary, ids binary, width int"
     )
     return (
         blocked.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_put_back(tokenizer_file, n), "doc_id long, ids array<int>")
+        .applyInArrow(_put_back(n), "doc_id long, ids array<int>")
     )
 
 
