@@ -30,6 +30,8 @@ from apflow.llm.blocks import block_count, hash_block
 
 #: Words given to the tokenizer at once, which bounds the memory of its results.
 ENCODE_BATCH = 5_000
+#: How hard shuffled words and ids are compressed.
+LEVEL = 9
 #: Rows decoded at once.
 DECODE_BATCH = 500
 
@@ -67,12 +69,12 @@ def _words_by_share(texts: list[bytes], shares: int) -> list[list[bytes]]:
 
 def _packed(values: Iterable[bytes]) -> pa.Array:
     """Compressed values, which keeps the shuffle small."""
-    return pa.array(map(zstandard.compress, values), pa.binary())
+    return pa.array([zstandard.compress(v, LEVEL) for v in values], pa.binary())
 
 
 def _ask(shares: int) -> Callable[[pa.Table], pa.Table]:
     def ask(block: pa.Table) -> pa.Table:
-        dealt = [(share, zstandard.compress(b" ".join(w))) for share, w in enumerate(_words_by_share(_texts(block["text"]), shares)) if w]
+        dealt = [(share, zstandard.compress(b" ".join(w), LEVEL)) for share, w in enumerate(_words_by_share(_texts(block["text"]), shares)) if w]
         return pa.table(
             {
                 "block": pa.array([block["block"][0].as_py()] * len(dealt), pa.int32()),
