@@ -2,9 +2,9 @@
 
 Dates arrive as text in mixed shapes (``MM/dd/yyyy``, ``M/d/yyyy``,
 ``MM-dd-yyyy``, with stray spaces, times or two-digit years).  The rule:
-optional spaces or tabs, month digits, a separator ``/`` or ``-``, optional
-spaces, day digits, the same separator, optional spaces, year digits; any
-trailing text is ignored.  The year is read literally (``19`` is year 19)
+month digits, a separator ``/`` or ``-``, day digits, the same separator and
+year digits, with spaces or tabs allowed before each number; any trailing text
+is ignored.  The year is read literally (``19`` is year 19)
 and the three numbers must form a real proleptic Gregorian date, otherwise
 the result is NULL.  The rule does not depend on the session's date-parser
 policy.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^[ \t]*([0-9]+)([/-]) *([0-9]+)\2 *([0-9]+)"
+DATE_PATTERN = r"^[ \t]*([0-9]+)([/-])[ \t]*([0-9]+)\2[ \t]*([0-9]+)"
 
 #: The last year whose days all fit Spark's date type.
 LAST_YEAR = 5_881_579

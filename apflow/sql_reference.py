@@ -20,7 +20,7 @@ def strip_sql(x: str) -> str:
 
 
 def amount_sql(x: str) -> str:
-    t = strip_sql(x)
+    t = f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
     return (
         f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?') "
         f"THEN TRY_CAST(regexp_replace({t}, '[dDfF]$', '') AS DOUBLE) "
@@ -33,7 +33,7 @@ def amount_sql(x: str) -> str:
 def date_sql(x: str) -> str:
     parts = []
     for sep in ("/", "-"):
-        pat = f"^[ \\t]*([0-9]+){sep} *([0-9]+){sep} *([0-9]+)"
+        pat = f"^[ \\t]*([0-9]+){sep}[ \\t]*([0-9]+){sep}[ \\t]*([0-9]+)"
         month, day, year = (f"TRY_CAST(regexp_extract({x}, '{pat}', {i}) AS INTEGER)" for i in (1, 2, 3))
         parts.append(f"WHEN regexp_matches({x}, '{pat}') THEN TRY(make_date({year}, {month}, {day}))")
     return "(CASE " + " ".join(parts) + " END)"

@@ -14,7 +14,8 @@ from apflow.functions.records import is_random_uuid, message_key, record_text, v
 
 AMOUNTS = [
     ("12.5", 12.5),
-    ("\u00a012.5\u00a0", 12.5),
+    ("\u00a012.5\u00a0", None),
+    ("\t 12.5\r\n", 12.5),
     ("\t12.5\n", 12.5),
     (" 12.5 ", 12.5),
     ("-40", -40.0),
