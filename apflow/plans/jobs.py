@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apflow.operators.averages import above_vendor_average
-from apflow.operators.keyed import BATCH, upsert_winners
+from apflow.operators.keyed import BATCH, published_rows, upsert_winners
 from apflow.operators.lateness import late_invoices
 from apflow.operators.turnover import DEFAULT_REPORT_LIMIT, DEFAULT_TOP_K, report_lines, top_vendors, vendor_report
-from apflow.schema import INVOICE_SCHEMA
+from apflow.schema import INVOICE_FIELDS
+from apflow.session import stored as store_rows
 from apflow.sources.extracts import typed_invoices
 from apflow.sources.sinks import (
     DatasetSink,
@@ -130,6 +131,36 @@ def late_invoices_publish(
     return publish(spark, late_invoices(invoices.read(spark)), dataset, topic, table, LATE_BATCH, run_id)
 
 
+def incremental_run(
+    spark: SparkSession,
+    previous: DataFrame,
+    landed: DataFrame,
+    outputs: RunOutputs,
+    run_id: str,
+    topic: MessageTopic | None = None,
+    table: KeyedTable | None = None,
+) -> DataFrame:
+    """Add landed rows to the previous invoices and publish what only the grown dataset finds.
+
+    Both publishing analyses run over the previous and the grown invoices; the
+    difference, counting copies, is published with its ``batch``.  New rows shift
+    the averages, so an old invoice may be among them.  The grown dataset
+    replaces the previous one last: a run stopped before that is repeated whole.
+    """
+    topic = topic or outputs.topic
+    table = table or outputs.keyed
+    grown = store_rows(previous.unionByName(landed), "grown-invoices")
+    columns = [BATCH, *INVOICE_FIELDS]
+    new = store_rows(
+        published_rows(grown).select(columns).exceptAll(published_rows(previous).select(columns)), "newly-found"
+    )
+    for batch in (ABOVE_AVERAGE_BATCH, LATE_BATCH):
+        topic.send(invoice_messages(new.where(F.col(BATCH) == batch), batch, run_id))
+    table.upsert(spark, upsert_winners(new))
+    outputs.invoices.write(grown)
+    return new
+
+
 def vendor_turnover_report(
     spark: SparkSession,
     invoices: DataFrame,
@@ -177,17 +208,19 @@ def full_run(
     table: KeyedTable | None = None,
     run_id: str | None = None,
     out: Callable[[str], None] = print,
+    clear_table: bool = True,
 ) -> DataFrame:
     """Ingest, publish above-average, publish late, report vendors; then count each output.
 
-    The keyed table starts empty.  Each output is read back to count it;
+    ``clear_table`` deletes every row of the keyed table first, so that it ends
+    with this run's rows alone; without it, rows of earlier runs stay.  Each output is read back to count it;
     ``messages`` counts this run's messages on the topic.
     """
     run_id = run_id or uuid.uuid4().hex
     topic = topic or outputs.topic
     table = table or outputs.keyed
-    if isinstance(table, SnapshotTable):
-        table.replace(spark, spark.createDataFrame([], INVOICE_SCHEMA))
+    if clear_table:
+        table.clear(spark)
     stored = ingest_invoices(spark, raw, outputs.invoices)
     above_average_publish(spark, stored, outputs.above_average, topic, table, run_id)
     late_invoices_publish(spark, outputs.invoices, outputs.late, topic, table, run_id)

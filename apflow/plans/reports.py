@@ -8,18 +8,21 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apflow.functions.records import is_random_uuid, message_key, record_text
-from apflow.operators import approx, averages, keyed, landing, lateness, links, names, quality, risk, turnover
+from apflow.operators import approx, averages, history, keyed, landing, lateness, links, names, payables, quality, risk, turnover
 from apflow.plans import jobs
 from apflow.schema import EXTRACT_HEADERS, INVOICE_FIELDS
 from apflow.session import new_run_dir
-from apflow.sources.csv_files import read_round_trip_csv, write_invoice_csv
-from apflow.sources.extracts import all_extracts, conform_legacy, read_table
+from apflow.sources.csv_files import READ_OPTIONS, read_invoice_folder, read_round_trip_csv, write_invoice_csv
+from apflow.sources.extracts import SOURCE_COLUMN, all_extracts, conform_legacy, read_invoice_csv, read_table
 from apflow.sources.extracts import typed_invoices as type_extract
 from apflow.sources.sinks import DatasetSink, SnapshotTable
+from apflow.streaming.deliveries import take_first_deliveries
 
 PRIMARY = "ap_invoices"
 LEGACY = "legacy_invoice_extract"
@@ -42,12 +45,23 @@ def _both(spark: SparkSession, base_dir: str) -> DataFrame:
     return all_extracts(_raw(spark, base_dir), read_table(spark, base_dir, LEGACY))
 
 
+def _texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _raw(spark, base_dir).select(*EXTRACT_HEADERS)
+
+
+def _taken(spark: SparkSession, base_dir: str, name: str = "invoice_deliveries") -> DataFrame:
+    """The typed lines of each landed file's first delivery."""
+    return take_first_deliveries(read_table(spark, base_dir, name))
+
+
 # Loading and conforming
 
 
 def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The primary extract as a CSV scan hands it over: 17 text columns."""
-    return _raw(spark, base_dir).select(*EXTRACT_HEADERS)
+    """The primary extract written as CSV files and scanned: 17 text columns."""
+    path = f"{new_run_dir(spark, 'csv')}/invoices_csv"
+    write_invoice_csv(_texts(spark, base_dir), path)
+    return read_invoice_csv(spark, path, READ_OPTIONS)
 
 
 def typed_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,10 +85,20 @@ def ingest_all_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'csv')}/invoices_csv"
-    write_invoice_csv(csv_scan(spark, base_dir), path)
+    write_invoice_csv(_texts(spark, base_dir), path)
     return read_round_trip_csv(spark, path)
 
 
+def ingest_csv_folder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both extracts as one folder of CSV files with different headers, loaded into one typed dataset."""
+    root = new_run_dir(spark, "csv-folder")
+    write_invoice_csv(_texts(spark, base_dir), f"{root}/landed/ap")
+    write_invoice_csv(read_table(spark, base_dir, LEGACY), f"{root}/landed/legacy")
+    sink = DatasetSink(f"{root}/invoices.parquet")
+    sink.write(read_invoice_folder(spark, f"{root}/landed"))
+    return sink.read(spark)
+
+
 def extract_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = quality.schema_binding_rows(PRIMARY, _raw(spark, base_dir).columns) + quality.schema_binding_rows(
         LEGACY, read_table(spark, base_dir, LEGACY).columns
@@ -212,9 +236,34 @@ def keyed_store_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     table = SnapshotTable(f"{new_run_dir(spark, 'store')}/keyed_invoices")
     table.replace(spark, read_table(spark, base_dir, STORE).select(*INVOICE_FIELDS))
     table.upsert(spark, keyed.keyed_invoices(_typed(spark, base_dir)))
+    table.compact(spark)
     return table.read(spark)
 
 
+def keyed_store_merge_twice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed table after merging what the primary extract, then what the landed files publish."""
+    table = SnapshotTable(f"{new_run_dir(spark, 'store')}/keyed_invoices")
+    table.replace(spark, read_table(spark, base_dir, STORE).select(*INVOICE_FIELDS))
+    for extract in (_typed(spark, base_dir), _taken(spark, base_dir).select(*INVOICE_FIELDS)):
+        table.upsert(spark, keyed.keyed_invoices(extract))
+        table.compact(spark)
+    return table.read(spark)
+
+
+def incremental_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the landed files add to the published invoices of the primary extract."""
+    outputs = jobs.RunOutputs(new_run_dir(spark, "incremental"))
+    previous = jobs.ingest_invoices(spark, _raw(spark, base_dir), outputs.invoices)
+    landed = _taken(spark, base_dir).select(*INVOICE_FIELDS)
+    return jobs.incremental_run(spark, previous, landed, outputs, "incremental")
+
+
+def invoice_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each invoice, from the keyed table and all landed files."""
+    store = read_table(spark, base_dir, STORE).select(*INVOICE_FIELDS)
+    return history.invoice_history(store, _taken(spark, base_dir))
+
+
 def stale_store_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     store = read_table(spark, base_dir, STORE).select(*INVOICE_FIELDS)
     return keyed.stale_keys(store, _typed(spark, base_dir), _legacy(spark, base_dir))
@@ -253,7 +302,7 @@ def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.exact_duplicate_rows(csv_scan(spark, base_dir))
+    return quality.exact_duplicate_rows(_texts(spark, base_dir))
 
 
 def duplicate_invoice_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,7 +326,7 @@ def date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invoice_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.invoice_quality_report(csv_scan(spark, base_dir))
+    return quality.invoice_quality_report(_texts(spark, base_dir))
 
 
 def quarantine_invalid_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -295,6 +344,23 @@ def cross_extract_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame
     return quality.key_conflicts(_typed(spark, base_dir), _legacy(spark, base_dir))
 
 
+# Payables control
+
+
+def payables_aging(spark: SparkSession, base_dir: str, as_of: datetime.date = datetime.date(2024, 7, 1)) -> DataFrame:
+    return payables.payables_aging(_typed(spark, base_dir), as_of)
+
+
+def vendor_payment_control(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payables.vendor_payment_control(_typed(spark, base_dir), read_table(spark, base_dir, "vendor_register"))
+
+
+def double_billed_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices billed twice, over both extracts and the branch files."""
+    branch = _taken(spark, base_dir, "branch_deliveries").select(*INVOICE_FIELDS, F.lit("branch").alias(SOURCE_COLUMN))
+    return payables.double_billed_invoices(_both(spark, base_dir).unionByName(branch))
+
+
 # Approximate aggregates
 
 

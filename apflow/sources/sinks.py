@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from apflow.functions.records import message_key, record_text
+from apflow.operators.keyed import merge_keyed
 from apflow.schema import INVOICE_SCHEMA, KEY_FIELD
 
 
@@ -57,8 +58,8 @@ class MessageTopic:
     """A message topic written through a DataFrame writer.
 
     ``format="kafka"`` needs the Spark Kafka connector and
-    ``options={"kafka.bootstrap.servers": ...}``; other formats append the
-    messages to files at ``path``.
+    ``options={"kafka.bootstrap.servers": ...}``; other formats keep the
+    messages in files at ``path``.
     """
 
     topic: str
@@ -66,19 +67,31 @@ class MessageTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     path: str | None = None
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        """Send the messages; a streaming batch also gives its id.
+
+        A file-backed topic then replaces what an interrupted attempt at the
+        same batch left.  Kafka may hold such messages twice, under equal keys.
+        """
         writer = messages.write.format(self.format).options(**self.options)
         if self.format == "kafka":
             writer.option("topic", self.topic).save()
         else:
             if not self.path:
                 raise ValueError("a file-backed topic needs a path")
-            writer.mode("append").save(self.path)
+            if batch_id is None:
+                writer.mode("append").save(self.path)
+            else:
+                writer.mode("overwrite").save(f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Messages on a file-backed topic."""
-        if self.format == "kafka" or not self.path:
-            raise ValueError("only file-backed topics can be read back here")
+        """All messages on the topic: ``key``, ``value`` and, where sent, ``headers``."""
+        if self.format == "kafka":
+            reader = spark.read.format("kafka").options(**self.options).option("includeHeaders", "true")
+            found = reader.option("subscribe", self.topic).option("startingOffsets", "earliest").load()
+            return found.select(F.col("key").cast("string"), F.col("value").cast("string"), "headers")
+        if not self.path:
+            raise ValueError("a file-backed topic needs a path")
         return spark.read.format(self.format).options(**self.options).load(self.path)
 
 
@@ -94,6 +107,8 @@ class KeyedTable(Protocol):
 
     def read(self, spark: SparkSession) -> DataFrame: ...
 
+    def clear(self, spark: SparkSession) -> None: ...
+
 
 @dataclass(frozen=True)
 class CassandraTable:
@@ -112,6 +127,12 @@ class CassandraTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.format).options(keyspace=self.keyspace, table=self.table, **self.options).load()
 
+    def clear(self, spark: SparkSession) -> None:
+        """Delete every row."""
+        rows = spark.createDataFrame([], INVOICE_SCHEMA)
+        options = {"keyspace": self.keyspace, "table": self.table, "confirm.truncate": "true", **self.options}
+        rows.write.format(self.format).options(**options).mode("overwrite").save()
+
 
 _VERSION_LOG_SCHEMA = StructType(
     [
@@ -133,9 +154,9 @@ class SnapshotTable:
     writes only the given rows (one per key) as a new delta version, so its
     cost grows with the rows written, not with the table.  A version counts
     once its number is appended to the version log; a write stopped before
-    that is ignored and the retry overwrites it.  Reading takes, per key, the
-    row of the latest version since the last base, a grouped maximum that is
-    combined map-side.  ``compact`` folds the deltas into a new base.
+    that is ignored and the retry overwrites it.  Reading reduces the deltas
+    since the last base to their latest row per key and merges those into the
+    base, which is never grouped.  ``compact`` folds the deltas into a new base.
     """
 
     root: str
@@ -174,15 +195,15 @@ class SnapshotTable:
             return spark.createDataFrame([], self.schema)
         full = StructType([*self.schema.fields, StructField(VERSION, LongType(), False)])
         versions = spark.read.schema(full).parquet(self._versions_path()).where(F.col(VERSION).isin(live))
+        stored = versions.where(F.col(VERSION) == base).select(*self.schema.fieldNames())
         if live == [base]:
-            return versions.select(*self.schema.fieldNames())
+            return stored
         others = [c for c in self.schema.fieldNames() if c != self.key]
-        latest = versions.groupBy(self.key).agg(
+        latest = versions.where(F.col(VERSION) > base).groupBy(self.key).agg(
             F.max(F.struct(F.col(VERSION), F.struct(*[F.col(c) for c in others]).alias("row"))).alias("_m")
         )
-        return latest.select(self.key, *[F.col(f"_m.row.{c}").alias(c) for c in others]).select(
-            *self.schema.fieldNames()
-        )
+        updates = latest.select(self.key, *[F.col(f"_m.row.{c}").alias(c) for c in others])
+        return merge_keyed(stored, updates, self.key)
 
     def _commit(self, spark: SparkSession, rows: DataFrame, kind: str) -> None:
         version = self.current_version(spark) + 1
@@ -201,4 +222,8 @@ class SnapshotTable:
 
     def compact(self, spark: SparkSession) -> None:
         """Fold the deltas into a new base version."""
-        self.replace(spark, self.read(spark).checkpoint())
+        self.replace(spark, self.read(spark))
+
+    def clear(self, spark: SparkSession) -> None:
+        """Start over with an empty table."""
+        self.replace(spark, spark.createDataFrame([], self.schema))

@@ -17,12 +17,11 @@ batch's own partition (see ``BatchLedger``).  The outputs are
 * ``vendor_totals`` and ``vendor_turnover``: per-batch partial sums, the
   running state of the vendor average and net turnover;
 * ``day_counts``: per-batch file and line counts per delivery day;
-* ``store_updates``: per-batch latest row per invoice number, upserted into
-  the keyed table when it is read;
-* ``alerts`` and ``alert_messages``: late invoices and their messages.
+* ``store_updates``: per-batch latest row per invoice number; the batch's
+  invoices are upserted into the keyed table with their latest version so far;
+* ``alerts``: late invoices, each also sent to the message topic.
 
-Results are read by folding the partitions: partial aggregates are summed,
-keyed updates resolved by latest delivery.  Nothing is collected to the
+Results are read by folding the partitions: partial aggregates are summed.  Nothing is collected to the
 driver, and a stop at any point followed by a restart from the checkpoint
 yields the same final result.
 """
@@ -50,11 +49,11 @@ from apflow.functions.dates import is_late, parse_date
 from apflow.functions.records import record_text
 from apflow.functions.status import net_contribution
 from apflow.operators.averages import above_vendor_average
-from apflow.operators.keyed import merge_keyed
 from apflow.operators.landing import utc_day
 from apflow.operators.turnover import money
 from apflow.schema import INVOICE_FIELDS, INVOICE_SCHEMA, KEY_FIELD
 from apflow.sources.extracts import typed_invoices
+from apflow.sources.sinks import KeyedTable, MessageTopic, SnapshotTable
 from apflow.sql_reference import date_sql, typed_select_sql
 from apflow.streaming.ledger import BatchLedger
 
@@ -89,7 +88,6 @@ DAY_COUNTS_SCHEMA = StructType(
         StructField("lines", LongType(), True),
     ]
 )
-ALERT_MESSAGES_SCHEMA = StructType([StructField("key", StringType(), True), StructField("value", StringType(), True)])
 
 OUTPUTS: tuple[str, ...] = (
     "vendor_totals",
@@ -170,11 +168,14 @@ class DeliveryStream:
     """The state of one continuous ingestion of landed files, kept under ``root``.
 
     ``outputs`` names the derived results to maintain besides the taken
-    lines and the file register.
+    lines and the file register.  ``table`` and ``topic`` receive the latest
+    invoices and the late-invoice messages; by default both are files under ``root``.
     """
 
     root: str
     outputs: Iterable[str] = field(default_factory=tuple)
+    table: KeyedTable | None = None
+    topic: MessageTopic | None = None
 
     def __post_init__(self) -> None:
         self.outputs = tuple(self.outputs)
@@ -188,7 +189,8 @@ class DeliveryStream:
         self.day_counts = BatchLedger(f"{self.root}/day_counts", DAY_COUNTS_SCHEMA)
         self.store_updates = BatchLedger(f"{self.root}/store_updates", TAKEN_SCHEMA)
         self.alerts = BatchLedger(f"{self.root}/alerts", TAKEN_SCHEMA)
-        self.alert_messages = BatchLedger(f"{self.root}/alert_messages", ALERT_MESSAGES_SCHEMA)
+        self.table = self.table or SnapshotTable(f"{self.root}/keyed_invoices")
+        self.topic = self.topic or MessageTopic("late-invoices", format="parquet", path=f"{self.root}/alert_messages")
 
     @property
     def checkpoint(self) -> str:
@@ -232,16 +234,15 @@ class DeliveryStream:
             )
         if "store_updates" in self.outputs:
             self.store_updates.write(latest_per_key(taken), batch_id)
+            keys = self.store_updates.read_batch(taken.sparkSession, batch_id).select(KEY_FIELD)
+            so_far = self.store_updates.read(taken.sparkSession, before=batch_id + 1).join(keys, KEY_FIELD, "left_semi")
+            self.table.upsert(taken.sparkSession, latest_per_key(so_far).select(*INVOICE_FIELDS))
         if "alerts" in self.outputs:
             late = taken.where(is_late(parse_date(F.col("invoicerecvddate")), parse_date(F.col("invoicedate"))))
             self.alerts.write(late, batch_id)
-            self.alert_messages.write(
-                late.select(
-                    F.concat_ws(":", F.col(FILE_NAME), F.col(LINE_NO).cast("string")).alias("key"),
-                    record_text().alias("value"),
-                ),
-                batch_id,
-            )
+            key = F.concat_ws(":", F.col(FILE_NAME), F.col(LINE_NO).cast("string"))
+            messages = self.alerts.read_batch(taken.sparkSession, batch_id)
+            self.topic.send(messages.select(key.alias("key"), record_text().alias("value")), batch_id)
 
     def start(
         self,
@@ -289,10 +290,8 @@ class DeliveryStream:
     def late_alerts(self, spark: SparkSession) -> DataFrame:
         return self.alerts.read(spark)
 
-    def upserted_store(self, spark: SparkSession, store: DataFrame) -> DataFrame:
-        """``store`` with every key's latest delivered row in place of the stored one."""
-        latest = latest_per_key(self.store_updates.read(spark)).select(*INVOICE_FIELDS)
-        return merge_keyed(store.select(*INVOICE_FIELDS), latest)
+    def keyed_table(self, spark: SparkSession) -> DataFrame:
+        return self.table.read(spark)
 
 
 _DELIVERY_LIST = ", ".join(DELIVERY_FIELDS)

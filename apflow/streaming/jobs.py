@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from apflow.schema import INVOICE_FIELDS
 from apflow.session import new_run_dir
 from apflow.sources.extracts import read_table
+from apflow.sources.sinks import KeyedTable, SnapshotTable
+from apflow.streaming.branches import BranchIntake
 from apflow.streaming.deliveries import DeliveryStream, read_landed_table
 
 DELIVERIES_FILE = "invoice_deliveries.parquet"
 
 
-def drain(spark: SparkSession, base_dir: str, outputs: Iterable[str] = (), root: str | None = None) -> DeliveryStream:
+def drain(
+    spark: SparkSession, base_dir: str, outputs: Iterable[str] = (), table: KeyedTable | None = None
+) -> DeliveryStream:
     """Run the ingestion over the landed files until all are taken."""
-    stream = DeliveryStream(root or new_run_dir(spark, "deliveries"), outputs)
+    stream = DeliveryStream(new_run_dir(spark, "deliveries"), outputs, table)
     query = stream.start(read_landed_table(spark, f"{base_dir}/{DELIVERIES_FILE}"))
     query.awaitTermination()
     return stream
@@ -53,5 +57,14 @@ def stream_late_invoice_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_upsert_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream = drain(spark, base_dir, ["store_updates"])
-    return stream.upserted_store(spark, read_table(spark, base_dir, "invoice_store").select(*INVOICE_FIELDS))
+    """The stored keyed table, upserted with every batch of landed lines."""
+    table = SnapshotTable(f"{new_run_dir(spark, 'store')}/keyed_invoices")
+    table.replace(spark, read_table(spark, base_dir, "invoice_store").select(*INVOICE_FIELDS))
+    return drain(spark, base_dir, ["store_updates"], table).keyed_table(spark)
+
+
+def stream_branch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed branch line, and whether it was taken or how it differs from the line taken."""
+    intake = BranchIntake(new_run_dir(spark, "branches"))
+    intake.start(read_landed_table(spark, f"{base_dir}/branch_deliveries.parquet")).awaitTermination()
+    return intake.lines(spark)

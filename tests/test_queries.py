@@ -11,7 +11,7 @@ import io
 
 import pytest
 
-from apflow.operators import averages, keyed, landing, lateness, quality, turnover
+from apflow.operators import averages, keyed, landing, lateness, payables, quality, turnover
 from apflow.plans import reports
 from apflow.sql_reference import TYPED_SQL
 from apflow.streaming import deliveries
@@ -50,6 +50,7 @@ CHECKED = {
     "vendor_status_pivot": (reports.vendor_status_pivot, turnover.VENDOR_STATUS_PIVOT_SQL),
     "turnover_by_paying_org": (reports.turnover_by_paying_org, turnover.TURNOVER_BY_PAYING_ORG_SQL),
     "keyed_invoices": (reports.keyed_invoices, keyed.KEYED_INVOICES_SQL),
+    "payables_aging": (reports.payables_aging, payables.PAYABLES_AGING_SQL),
     "keyed_store_merge": (reports.keyed_store_merge, keyed.KEYED_STORE_MERGE_SQL),
     "stale_store_keys": (reports.stale_store_keys, keyed.STALE_STORE_KEYS_SQL),
     "dedup_invoices_by_key": (reports.dedup_invoices_by_key, keyed.DEDUP_INVOICES_BY_KEY_SQL),

@@ -10,7 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from apflow.sources.extracts import read_table
-from apflow.streaming.deliveries import DeliveryStream, read_landed_lines, read_landed_table, take_first_deliveries
+from apflow.streaming.deliveries import (
+    DeliveryStream,
+    latest_per_key,
+    read_landed_lines,
+    read_landed_table,
+    take_first_deliveries,
+)
 from tests.compare import rows_of
 
 OUTPUTS = ("vendor_totals", "vendor_turnover", "day_counts", "store_updates", "alerts")
@@ -47,19 +53,19 @@ def landing(spark, odd_dir):
     return land_files(spark, odd_dir)
 
 
-def results(stream, spark, store):
+def results(stream, spark):
     return {
         "lines": rows_of(stream.taken_lines(spark)),
         "avg": rows_of(stream.vendor_average(spark)),
         "net": rows_of(stream.vendor_net_turnover(spark)),
         "days": rows_of(stream.delivery_counts_by_day(spark)),
         "alerts": rows_of(stream.late_alerts(spark)),
-        "store": rows_of(stream.upserted_store(spark, store)),
+        "store": rows_of(stream.keyed_table(spark)),
+        "messages": rows_of(stream.topic.read(spark).select("key", "value")),
     }
 
 
 def test_restart_after_stop_equals_one_run(spark, landing, odd_dir):
-    store = read_table(spark, odd_dir, "invoice_store")
     source = read_table(spark, landing, "*")
     one = DeliveryStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), OUTPUTS)
     one.start(read_landed_lines(spark, landing, "day_*.parquet", max_files_per_trigger=2)).awaitTermination()
@@ -72,8 +78,11 @@ def test_restart_after_stop_equals_one_run(spark, landing, odd_dir):
     again = DeliveryStream(root, OUTPUTS)
     again.start(read_landed_lines(spark, landing, "day_*.parquet", max_files_per_trigger=2)).awaitTermination()
 
-    a, b = results(one, spark, store), results(again, spark, store)
+    a, b = results(one, spark), results(again, spark)
     assert a == b
+    assert sum(a["messages"].values()) == len(a["messages"]) == sum(a["alerts"].values())
+    latest = latest_per_key(one.taken_lines(spark)).drop("file_name", "line_no", "delivered_at")
+    assert a["store"] == rows_of(latest)
     batch = rows_of(take_first_deliveries(source))
     assert a["lines"] == batch
     assert sum(batch.values()) == source.select("file_name", "line_no").distinct().count()
