@@ -1,8 +1,8 @@
 """The text operators applied to stored tables.
 
 Each function takes ``(spark, base_dir)``, reads the Parquet tables
-``documents`` and, where it learns, ``labels`` under ``base_dir``, and returns one
-row per document.  Tokenizer files lie in the folder that the environment
+``documents`` (or ``pages``) and, where it learns, ``labels`` under ``base_dir``, and returns one
+row per document (or page).  Tokenizer files lie in the folder that the environment
 variable ``TOKENIZER_DIR`` names on every machine.
 """
 
@@ -15,12 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apflow.llm import bpe, fingerprints, language, mixing, quality, rules, simhash, substrings, token_counts, toxicity
+from apflow.llm import bpe, fingerprints, language, mixing, quality, rules, simhash, substrings, token_counts, toxicity, url_filters
 from apflow.llm.blocks import block_count, range_block, range_starts
 from apflow.llm.samples import fold
 
 #: Longest input of a training context in tokens.
 CONTEXT = 1024
+#: Which pages a crawl may use: host, path and verdict.
+CRAWL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -158,3 +166,9 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents repeated so that large sources weigh less, in random order."""
     return mixing.mix_sources(_table(spark, base_dir, "documents"), copy_col="copy")
 
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which rule allows or blocks the URL of every page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url")
+    return url_filters.judge_urls(pages, url_filters.filter_rules(spark, CRAWL_RULES)).drop("url")
