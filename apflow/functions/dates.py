@@ -21,21 +21,25 @@ DATE_PATTERN = r"^[ \t]*([0-9]+)([/-])[ \t]*([0-9]+)\2[ \t]*([0-9]+)"
 LAST_YEAR = 5_881_579
 
 
+def _real_date(numbers: Column) -> Column:
+    """The date of a list of month, day and year; NULL if there is no such day."""
+    month, day, year = (F.get(numbers, i) for i in range(3))
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    last_day = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    real = month.between(1, 12) & day.between(1, last_day) & year.between(0, LAST_YEAR)
+    return F.when(real, F.make_date(year, month, day))
+
+
 def parse_date(text: Column) -> Column:
     """Parse a date text by the invoice date rule; NULL if it does not fit.
 
     One regular-expression match takes the leading ``month sep day sep year``
-    prefix; its spaces are dropped and it is split at the separator.
+    prefix; its spaces are dropped and it is split at the separator.  The numbers
+    are handed to a lambda, so they are computed once however many times the rule names them.
     """
-    prefix = F.regexp_replace(F.regexp_extract(text, DATE_PATTERN, 0), "[ \t]", "")
-    parts = F.split(prefix, "[/-]")
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    year = F.get(parts, 2).try_cast("int")
-    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    last_day = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    real = month.between(1, 12) & day.between(1, last_day) & year.between(0, LAST_YEAR)
-    return F.when(real, F.make_date(year, month, day))
+    prefix = F.translate(F.regexp_extract(text, DATE_PATTERN, 0), " \t", "")
+    numbers = F.transform(F.split(F.translate(prefix, "-", "/"), "/"), lambda part: part.try_cast("int"))
+    return F.get(F.transform(F.array(numbers), _real_date), 0)
 
 
 def is_bad_date(text: Column) -> Column:

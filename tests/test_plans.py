@@ -54,3 +54,10 @@ def test_small_averages_join_without_moving_invoices(spark, small_dir):
     p = plan(averages.above_vendor_average(typed))
     assert "BroadcastHashJoin" in p
     assert "hashpartitioning" not in p
+
+
+def test_each_date_text_is_matched_once(spark, small_dir):
+    typed = typed_invoices(read_table(spark, small_dir, "ap_invoices"))
+    physical = lateness.late_invoices(typed)._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in physical.splitlines() if "Filter" in line and "FileScan" not in line]
+    assert len(filters) == 1 and filters[0].count("regexp_extract") == 2
