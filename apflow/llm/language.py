@@ -14,11 +14,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apflow.llm.gru import ByteGru, to_matrix
-from apflow.llm.mixing import hash_uniform
+from apflow.session import stored
 
 #: The prediction for a text without letters.
 UNKNOWN = "und"
@@ -26,6 +26,8 @@ UNKNOWN = "und"
 WIDTH = 16
 #: Words whose results a worker remembers before it starts afresh, and words given to the network at once.
 REMEMBERED, AT_ONCE = 100_000, 2_048
+#: Texts taken apart at once.
+TEXTS_AT_ONCE = 256
 
 
 @dataclass
@@ -47,18 +49,18 @@ def training_words(
 ) -> tuple[list[str], list[bytes], np.ndarray]:
     """Languages, words and label numbers from a bounded sample.
 
-    About ``documents`` texts of each language are drawn by hash, and up to
-    ``words`` different words of each.  These two bounds and the number of
-    languages set what the driver receives.
+    Of each language, ``documents`` different texts are drawn by hash (all, where
+    there are fewer), and up to ``words`` different words of each.  Copies of a
+    text count once, so a language made of copies is still learned.  These two bounds
+    and the number of languages set what the driver receives.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")
     )
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not sizes:
-        return [], [], np.zeros(0, np.int64)
-    rates = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, documents / n)])
-    drawn = labelled.where(hash_uniform(seed, F.col("text")) < rates[F.col("lang")])
+    labelled = labelled.withColumn("at", F.xxhash64(F.lit(seed), "text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
+    chosen = labelled.select("lang", "at").distinct().withColumn("place", place).where(F.col("place") <= documents)
+    drawn = labelled.join(stored(chosen.drop("place"), "language-sample"), ["lang", "at"]).dropDuplicates(["lang", "at"])
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +69,7 @@ def training_words(
             found = [[w[i] for i in rng.permutation(len(w))[:words]] for w in found]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.binary())), batch.column(1)], ["words", "lang"])
 
-    rows = sorted((r.lang, sorted(map(bytes, r.words))) for r in drawn.mapInArrow(pick, "words array<binary>, lang string").collect())
+    rows = sorted((r.lang, sorted(map(bytes, r.words))) for r in drawn.select("text", "lang").mapInArrow(pick, "words array<binary>, lang string").collect())
     languages = sorted({lang for lang, _ in rows})
     pairs = [(piece, languages.index(lang)) for lang, found in rows for w in found for piece in _pieces(w)]
     return languages, [p for p, _ in pairs], np.array([i for _, i in pairs], np.int64)
@@ -137,9 +139,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
         reader = _reader(model)
         for batch in batches:
             found: list[tuple[str, float]] = []
-            texts = batch.column(text_col).to_pylist()
-            for at in range(0, len(texts), 256):
-                part = [t if t and model.languages and any(map(str.isalpha, t)) else "" for t in texts[at : at + 256]]
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.column(text_col).slice(at, TEXTS_AT_ONCE).to_pylist()
+                part = [t if t and model.languages and any(map(str.isalpha, t)) else "" for t in texts]
                 split = [t.encode().split() for t in part]
                 reader.learn(set().union(*split))
                 for words in split:

@@ -42,8 +42,7 @@ def tokenizer_file(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document and their decoded text, as counts and digests for comparing runs."""
-    path = tokenizer_file("word_bpe_49k.json")
-    decoded = bpe.decode(bpe.encode(_table(spark, base_dir, "documents"), path), path)
+    decoded = bpe.encode(_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), decoded_col="decoded")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

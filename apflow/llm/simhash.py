@@ -50,7 +50,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -156,5 +156,5 @@ def keep_one_per_group(
     Rows without an id can't be told apart and stay.
     """
     found = near_duplicates(docs, shingle, max_bits, id_col, text_col)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col(id_col).cast("long") == F.col("_copy"), "left_anti")
+    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, docs[f"`{id_col}`"].cast("long") == copies["doc_id"], "left_anti")

@@ -6,8 +6,10 @@ id; overlapping windows merge into maximal intervals.
 
 Documents are cut into blocks by ranges of their id, so a window's first owner
 lies in the lowest block that holds it.  Each block sends each distinct hash
-once, dealt by hash; the task that holds a share of the hashes tells each block,
-with one bit for each hash it sent, which ones a lower block holds too.
+once and learns, with one bit for each, which ones a lower block holds too (see ``exchange``).
+
+A window is told by two independent hashes of together 96 bits.  One of 64 bits
+alone would take some different windows for equal in a corpus of many terabytes.
 """
 
 from __future__ import annotations
@@ -17,16 +19,19 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from apflow.llm.blocks import block_count, range_block, range_starts
+from apflow.llm.blocks import ASK, BLOCK_BYTES, FAN, MOST_RANGES, blocks_for, even_range_block, exchange, text_bytes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-#: The odd base of the polynomial hash, taken modulo 2**64, and its inverse.
-BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 1 << 64)
+#: The odd bases of the two polynomial hashes, taken modulo 2**64.
+BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+#: Bits of a hash that one dealing looks at.
+DIGIT = FAN.bit_length() - 1
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -36,7 +41,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, window: int, base: int = BASES[0]) -> np.ndarray:
     """Rabin-Karp hash of every window over an array of word hashes.
 
     A window's hash is the difference of two prefix sums, shifted back to the
@@ -45,66 +50,121 @@ def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
     n = len(words) - window + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(BASE, len(words)), dtype=np.uint64)])
-    hashes = (sums[window:] - sums[:-window]) * _powers(BASE_INVERSE, n)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(base, len(words)), dtype=np.uint64)])
+    hashes = (sums[window:] - sums[:-window]) * _powers(pow(base, -1, 1 << 64), n)
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def _second(words: np.ndarray, window: int) -> np.ndarray:
+    """The other hash of every window: the upper half of one over differently mixed words."""
+    mixed = (words ^ (words >> np.uint64(31))) * np.uint64(BASES[1])
+    return (window_hashes(mixed, window, BASES[1]) >> np.uint64(32)).astype(np.uint32)
+
+
+def in_order(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order of pairs of hashes, and which pairs in that order differ from the one before."""
+    order = np.lexsort((second, first)).astype(np.int32)
+    a, b = first[order], second[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return order, new
+
+
+def _packed(first: np.ndarray, second: np.ndarray) -> bytes:
+    """Sorted pairs of hashes; steps between first hashes have few digits, and their bytes are put together by place."""
+    steps = np.diff(first, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(steps.tobytes() + second.astype("<u4").tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    found = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    n = len(found) // 12
+    steps = np.ascontiguousarray(found[: 8 * n].reshape(8, n).T).view("<u8").reshape(-1)
+    return np.cumsum(steps, dtype=np.uint64), found[8 * n :].view("<u4")
+
+
+def _dealt(first: np.ndarray, level: int) -> list[tuple[int, slice]]:
+    """Where each share of sorted hashes lies, by the digit that follows ``level`` others."""
+    digits = first >> np.uint64(64 - DIGIT * (level + 1)) & np.uint64(FAN - 1)
+    cuts = np.searchsorted(digits, np.arange(FAN + 1, dtype=np.uint64)).tolist()
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+
+
+def _joined(asked: list[bytes]) -> tuple[list[int], np.ndarray, np.ndarray]:
+    lists = [_unpacked(x) for x in asked]
+    return [len(a) for a, _ in lists], np.concatenate([a for a, _ in lists]), np.concatenate([b for _, b in lists])
+
+
+def _merge(asked: list[bytes], level: int) -> list[tuple[int, bytes]]:
+    """The distinct windows of several blocks, dealt anew."""
+    _, first, second = _joined(asked)
+    order, new = in_order(first, second)
+    first, second = first[order[new]], second[order[new]]
+    return [(digit, _packed(first[at], second[at])) for digit, at in _dealt(first, level + 1)]
+
+
+def _answer(asked: list[bytes], above: dict[int, bytes] | None, level: int) -> list[bytes]:
+    """For each block, which of its windows a lower block holds too."""
+    sizes, first, second = _joined(asked)
+    order, new = in_order(first, second)
+    held = np.zeros(len(order), bool)
+    held[order] = ~new
+    if above is not None:
+        shares = _dealt(first[order[new]], level + 1)
+        lower = np.concatenate([np.unpackbits(np.frombuffer(above[i], np.uint8), count=at.stop - at.start) for i, at in shares])
+        held[order] |= lower.astype(bool)[np.cumsum(new) - 1]
+    return [np.packbits(x).tobytes() for x in np.split(held, np.cumsum(sizes)[:-1])]
+
+
 class _Block:
     """The windows of a block of documents, in the order of its rows."""
 
     def __init__(self, rows: pa.Table, window: int) -> None:
         self.texts = [x or b"" for x in rows["text"].cast(pa.binary()).to_pylist()]
-        ids = rows["doc_id"].to_numpy()
-        hashes, self.n_words, owners = [], [], []
+        first, second, self.n_words, self.rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [], []
         for row, text in enumerate(self.texts):
             words = text.split()
             self.n_words.append(len(words))
             if len(words) >= window:
                 found = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-                hashes.append(window_hashes(found, window))
-                owners.append(row)
-        self.rows = owners
-        self.starts = np.cumsum([0, *map(len, hashes)])
-        self.docs = np.repeat(ids[owners], np.diff(self.starts))
-        self.distinct, self.which = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
-
-    def shares(self, n: int) -> np.ndarray:
-        """Where each share of the sorted distinct hashes begins, shares being equal ranges of hash values."""
-        return np.searchsorted(self.distinct, np.array([(i << 64) // n for i in range(n)], np.uint64)).tolist() + [
-            len(self.distinct)
-        ]
+                first.append(window_hashes(found, window))
+                second.append(_second(found, window))
+                self.rows.append(row)
+        self.starts = np.cumsum([len(x) for x in first])
+        self.first, self.second = np.concatenate(first), np.concatenate(second)
+        self.order, self.new = in_order(self.first, self.second)
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows, sorted."""
+        at = self.order[self.new]
+        return self.first[at], self.second[at]
+
+    def repeated(self, held: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which windows a lower block or a document with a smaller id holds; ``held`` tells the former by distinct window."""
+        own = np.repeat(ids[self.rows], np.diff(self.starts))[self.order]
+        starts = np.flatnonzero(self.new)
+        least = np.minimum.reduceat(own, starts) if len(starts) else own
+        which = np.cumsum(self.new) - 1
+        found = np.zeros(len(own), bool)
+        found[self.order] = held[which] | (own > least[which])
+        return found
 
 
-def _ask(window: int, n: int) -> Callable[[pa.Table], pa.Table]:
+def _ask(window: int) -> Callable[[pa.Table], pa.Table]:
     def ask(rows: pa.Table) -> pa.Table:
-        block = _Block(rows, window)
-        cuts = block.shares(n)
-        dealt = [(i, block.distinct[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        first, second = _Block(rows, window).distinct()
+        dealt = _dealt(first, 0)
         return pa.table(
             {
-                "block": pa.array([rows["block"][0].as_py()] * len(dealt), pa.int32()),
-                "share": pa.array([i for i, _ in dealt], pa.int32()),
-                "hashes": pa.array([h for _, h in dealt], pa.binary()),
+                "asker": pa.array([rows["block"][0].as_py()] * len(dealt), pa.int64()),
+                "share": pa.array([i for i, _ in dealt], pa.int64()),
+                "items": pa.array([_packed(first[at], second[at]) for _, at in dealt], pa.binary()),
             }
         )
 
     return ask
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """For each block, which of its hashes a lower block holds too."""
-    asked = asked.sort_by("block")
-    lists = [np.frombuffer(x, np.uint64) for x in asked["hashes"].to_pylist()]
-    hashes = np.concatenate(lists)
-    order = np.argsort(hashes, kind="stable")
-    later = np.zeros(len(hashes), bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    cuts = np.cumsum([len(x) for x in lists])[:-1]
-    held = [np.packbits(x).tobytes() for x in np.split(later, cuts)]
-    return pa.table({"block": asked["block"], "share": asked["share"], "held": pa.array(held, pa.binary())})
-
-
 def _intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
     """Maximal word intervals covered by windows at sorted starts."""
     if not len(starts):
@@ -125,17 +185,16 @@ def _without(text: bytes, intervals: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[done:]])
 
 
-def _remove(window: int, n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _remove(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, window)
-        held = np.zeros(len(block.distinct), bool)
-        cuts = block.shares(n)
-        for share, bits in zip(answers["share"].to_pylist(), answers["held"].to_pylist(), strict=True):
-            size = cuts[share + 1] - cuts[share]
-            held[cuts[share] : cuts[share + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=size).astype(bool)
-        first = np.full(len(block.distinct), np.iinfo(np.int64).max)
-        np.minimum.at(first, block.which, block.docs)
-        repeated = held[block.which] | (block.docs > first[block.which])
+        first, _ = block.distinct()
+        shares = dict(_dealt(first, 0))
+        held = np.zeros(len(first), bool)
+        for share, bits in zip(answers["share"].to_pylist(), answers["answer"].to_pylist(), strict=True):
+            at = shares[share]
+            held[at] = np.unpackbits(np.frombuffer(bits, np.uint8), count=at.stop - at.start).astype(bool)
+        repeated = block.repeated(held, rows["doc_id"].to_numpy())
         removed: list[list[tuple[int, int]]] = [[] for _ in block.texts]
         for i, row in enumerate(block.rows):
             removed[row] = _intervals(np.flatnonzero(repeated[block.starts[i] : block.starts[i + 1]]), window)
@@ -156,7 +215,7 @@ def _remove(window: int, n: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``docs`` with repeated passages cut from its text, and what was cut.
 
@@ -165,29 +224,41 @@ def remove_repeated_passages(
     ``removed`` (array of word intervals ``start`` to before ``end``) are
     added, replacing columns of these names.  A null text counts as empty and
     stays null.  Rows that share an id count as one document; null ids count as one
-    document before all others.
+    document before all others, and all rows of one id are held in one block.
+    ``block_bytes`` is about how much text a Python worker holds at once.
     """
-    n = block_count(docs.sparkSession)
     docs = docs.drop("n_words", "removed")
-    key = F.col(id_col).cast("long")
-    starts = range_starts(docs.select(key.alias("id")), "id", n)
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    key, text = F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")
+    shares = [i / MOST_RANGES for i in range(MOST_RANGES)]
+    found = docs.agg(
+        F.percentile_approx(key, shares, 10 * MOST_RANGES).alias("ids"), F.max(key).alias("last"), text_bytes(text).alias("bytes")
+    ).first()
+    n = blocks_for(found.bytes, block_bytes)
+    ids = found.ids or []
+    quantiles = sorted(set(ids[:: max(1, len(ids) // n)]))
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col]
     blocked = docs.select(
-        range_block(key, starts).alias("block"),
+        even_range_block(key, quantiles, found.last, n).alias("block"),
         F.coalesce(key, F.lit(-(1 << 63))).alias("doc_id"),
-        F.col(text_col).alias("text"),
+        text.alias("text"),
         F.struct(*others).alias("row"),
     )
-    asked = blocked.groupBy("block").applyInArrow(_ask(window, n), "block int, share int, hashes binary")
-    answers = asked.groupBy("share").applyInArrow(_answer, "block int, share int, held binary")
-    kind = blocked.schema["row"].dataType.simpleString()
+    asked = blocked.groupBy("block").applyInArrow(_ask(window), ASK)
+    askers = (-(-n // len(quantiles)) if quantiles else 1) * max(1, len(quantiles))
+    answers = exchange(asked, askers, _merge, _answer)
+    interval = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
+    schema = StructType(
+        [
+            StructField("row", blocked.schema["row"].dataType),
+            StructField("text", StringType()),
+            StructField("n_words", LongType()),
+            StructField("removed", ArrayType(interval)),
+        ]
+    )
     left = (
         blocked.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(
-            _remove(window, n),
-            f"row {kind}, text string, n_words bigint, removed array<struct<start:int,end:int>>",
-        )
+        .cogroup(answers.groupBy("asker"))
+        .applyInArrow(_remove(window), schema)
     )
-    columns = [F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
+    columns = [F.col("text" if c == text_col else f"row.c{i}").alias(c) for i, c in enumerate(docs.columns)]
     return left.select(*columns, "n_words", "removed")

@@ -225,3 +225,34 @@ def test_classifiers_tell_held_out_labels(spark, docs, none):
     no_labels = labels.limit(0)
     assert quality.score_quality(docs, no_labels).count() == docs.count()
     assert toxicity.score_toxicity(none, toxicity.learn_toxicity(none, no_labels)).count() == 0
+
+
+def test_many_small_blocks_give_the_same_result(docs, rows):
+    """More blocks than are merged at once, so that words and windows are dealt twice."""
+    path = tokenizer_file("word_bpe_49k.json")
+    small, large = (bpe.encode(docs, path, decoded_col="decoded", block_bytes=b) for b in (500, 10**9))
+    key = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted(map(tuple, small.collect()), key=key) == sorted(map(tuple, large.collect()), key=key)
+    cut = [substrings.remove_repeated_passages(docs, block_bytes=b).select("block", "text", "removed") for b in (500, 10**9)]
+    assert collections.Counter(map(str, cut[0].collect())) == collections.Counter(map(str, cut[1].collect()))
+
+
+def test_windows_with_one_equal_hash_are_told_apart():
+    """Made-up windows of two blocks whose first hashes collide; only those that also agree in the second are repeats."""
+    first = np.array([5, 5, 9, 9 << 40], np.uint64)
+    blocks = [substrings._packed(first, np.array(second, np.uint32)) for second in ([1, 2, 3, 4], [2, 7, 4, 4])]
+    held = [np.unpackbits(np.frombuffer(x, np.uint8), count=4).tolist() for x in substrings._answer(blocks, None, 0)]
+    assert held == [[0, 0, 0, 0], [1, 0, 0, 1]]
+
+
+def test_column_names_may_hold_spaces_and_clash(spark):
+    rows = [(1, "a b c", 1, {"x y": 1}), (2, "a b c", 2, {"x y": 2})]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, `_copy` int, `source id` struct<`x y`: int>")
+    assert substrings.remove_repeated_passages(odd, window=2).columns == [*odd.columns, "n_words", "removed"]
+    assert [r["_copy"] for r in simhash.keep_one_per_group(odd).collect()] == [1]
+
+
+def test_a_language_made_of_copies_is_learned(spark):
+    rows = [("kaka tok kakatok", "aa")] * 3_000 + [(f"süß zwölf {i} süßer", "bb") for i in range(500)]
+    languages, words, labels = language.training_words(spark.createDataFrame(rows, "text string, lang string"), documents=20)
+    assert languages == ["aa", "bb"] and sum(labels == 0) == 3 and 20 <= sum(labels == 1) <= 80
