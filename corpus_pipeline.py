@@ -17,8 +17,13 @@ from apflow.session import new_run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep documents whose text is in a language; texts without letters go."""
+    """Keep documents whose text is in a language; texts without letters go.
+
+    Without a document of known language there is nothing to learn from, and the stage fails.
+    """
     model = language.learn_languages(docs)
+    if not model.languages:
+        raise ValueError("no document names its language: fill the column lang for some of each language")
     found = language.predict_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
@@ -42,8 +47,7 @@ def mixed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs, path), path)
+    return bpe.encode(docs, tokenizer_file("word_bpe_49k.json"), decoded_col="decoded")
 
 
 STAGES = [
