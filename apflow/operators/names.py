@@ -10,6 +10,9 @@ clustering is one grouped aggregation.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +21,30 @@ LEGAL_FORMS: dict[str, str] = {
     "limited": "ltd", "incorporated": "inc", "corporation": "corp", "company": "co",
 }
 
-# Accented letters and the plain letters they fold to, position by position.
-ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
+# Marks that stand on their own after the letter that they belong to.
+COMBINING_MARKS = r"[\x{0300}-\x{036F}]"
+
+
+def _plain_letters() -> dict[str, str]:
+    """Small letters that Unicode takes apart into a letter and marks, or names a Latin letter with a stroke."""
+    plain = {}
+    for letter in map(chr, range(0xC0, 0x2000)):
+        base, *marks = unicodedata.normalize("NFD", letter)
+        stroke = re.fullmatch(r"LATIN SMALL LETTER ([A-Z]) WITH STROKE", unicodedata.name(letter, ""))
+        if letter.islower() and marks and all("\u0300" <= m <= "\u036f" for m in marks):
+            plain[letter] = base
+        elif stroke:
+            plain[letter] = stroke[1].lower()
+    return plain
+
+
+PLAIN_LETTERS = _plain_letters()
 
 
 def cluster_key(name: Column) -> Column:
     """The cluster key of a vendor name; NULL for NULL names and names without letters or digits."""
-    k = F.translate(F.lower(name), ACCENTED, PLAIN)
+    k = F.translate(F.lower(name), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+    k = F.regexp_replace(k, COMBINING_MARKS, "")
     k = F.regexp_replace(k, "&", " and ")
     k = F.regexp_replace(k, r"(?<=(^|[^\p{L}\p{N}])\p{L})\.(?=\p{L}(\.|[^\p{L}\p{N}]|$))", "")
     k = F.trim(F.regexp_replace(k, r"[^\p{L}\p{N}]+", " "))
