@@ -26,6 +26,8 @@ UNKNOWN = "und"
 WIDTH = 16
 #: Words whose results a worker remembers before it starts afresh, and words given to the network at once.
 REMEMBERED, AT_ONCE = 100_000, 2_048
+#: Parts in which the texts of a language are drawn first.
+PARTS = 64
 #: Texts taken apart at once.
 TEXTS_AT_ONCE = 256
 
@@ -58,9 +60,11 @@ def training_words(
         F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")
     )
     labelled = labelled.withColumn("at", F.xxhash64(F.lit(seed), "text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
-    chosen = labelled.select("lang", "at").distinct().withColumn("place", place).where(F.col("place") <= documents)
-    drawn = labelled.join(stored(chosen.drop("place"), "language-sample"), ["lang", "at"]).dropDuplicates(["lang", "at"])
+    chosen = labelled.select("lang", "at", F.pmod("at", F.lit(PARTS)).alias("part")).distinct()
+    for group in (("lang", "part"), ("lang",)):  # first in parts, so that no task gets all texts of a language
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("at"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= documents)
+    drawn = labelled.join(stored(chosen.select("lang", "at"), "language-sample"), ["lang", "at"]).dropDuplicates(["lang", "at"])
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

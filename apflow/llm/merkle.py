@@ -100,7 +100,7 @@ def _runs(nodes: DataFrame, level: int, *cols: str) -> DataFrame:
             F.when(F.col("size") == 1, F.get("run.hash", 0)).otherwise(together).alias("hash"),
             "tree", "place", F.ceil(F.col("size") / FAN).alias("size"), "run",
         )
-    )
+    )
 
 
 def _links(runs: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         compression_level=3, strategy=zstandard.STRATEGY_GREEDY, min_match=3,
         window_log=13, hash_log=12, chain_log=12, search_log=3,
         write_content_size=0, write_checksum=0, write_dict_id=0,
-    )
+    )
     trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=trained, compression_params=setting)
 
@@ -128,7 +128,7 @@ class ToxicityModel:
         return [
             s.max(), np.sort(s)[-3:].mean(), s.mean(), np.log1p(np.maximum(s - 1, 0).sum()),
             len(s) ** 0.5, np.log1p((s >= 4).sum()), (s >= 7).mean(),
-        ]
+        ]
 
     def probability(self, numbers: np.ndarray) -> np.ndarray:
         """Probability of being toxic for rows of numbers."""

@@ -56,7 +56,7 @@ def test_faults_and_repaired_turns(spark):
         (2, None, "user", "Hello."), (2, 5, "user", "Hello."), (2, 9, "assistant", "I was cut"), (2, 5, "user", "Hello."),
         (3, 0, "assistant", " \t\n"), (3, 0, None, "Who is there?"), (3, 3, "assistant", "Me." + "\n" * 70_000),
         (4, 1, "user", None), (None, 1, "user", "Ah!"), (None, None, "assistant", "Oh!"),
-    ]
+    ]
     df = spark.createDataFrame([(*t, 0) for t in turns], SCHEMA)
     faults = conversations.find_faults(df).cache()
     assert {r.conv_id: tuple(r)[1:] for r in faults.collect()} == {

@@ -55,7 +55,7 @@ def brute(rows, change) -> Counter:
 
 def prove(df) -> Counter:
     rows = df.select("id", "lang", "place", merkle.row_digest(F.col("id"), F.col("text")).alias("h"),
-                     merkle.row_digest(F.col("id"), F.replace("text", F.lit("x"), F.lit("y"))).alias("p"))
+                     merkle.row_digest(F.col("id"), F.replace("text", F.lit("x"), F.lit("y"))).alias("p"))
     return Counter(map(tuple, merkle.prove(merkle.build(rows, "id", "h", "lang", "p"), "id").collect()))
 
 
