@@ -9,15 +9,17 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apflow.functions.records import is_random_uuid, message_key, record_text
-from apflow.operators import approx, averages, history, keyed, landing, lateness, links, names, payables, quality, risk, turnover
+from apflow.operators import accruals, approx, averages, history, keyed, landing, lateness, links, lookalikes, medians, names
+from apflow.operators import payables, quality, risk, summaries, turnover
 from apflow.plans import jobs
 from apflow.schema import EXTRACT_HEADERS, INVOICE_FIELDS
-from apflow.session import new_run_dir
+from apflow.session import new_run_dir, stored
 from apflow.sources.csv_files import READ_OPTIONS, read_invoice_folder, read_round_trip_csv, write_invoice_csv
 from apflow.sources.extracts import SOURCE_COLUMN, all_extracts, conform_legacy, read_invoice_csv, read_table
 from apflow.sources.extracts import typed_invoices as type_extract
@@ -264,6 +266,11 @@ def invoice_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.invoice_history(store, _taken(spark, base_dir))
 
 
+def branch_invoices_as_held(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every invoice that a branch billed, beside the version head office held at that time."""
+    return history.invoices_as_held(_taken(spark, base_dir, "branch_deliveries"), invoice_history(spark, base_dir))
+
+
 def stale_store_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     store = read_table(spark, base_dir, STORE).select(*INVOICE_FIELDS)
     return keyed.stale_keys(store, _typed(spark, base_dir), _legacy(spark, base_dir))
@@ -355,15 +362,60 @@ def vendor_payment_control(spark: SparkSession, base_dir: str) -> DataFrame:
     return payables.vendor_payment_control(_typed(spark, base_dir), read_table(spark, base_dir, "vendor_register"))
 
 
+def payment_proposal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every approved invoice and whether to pay it now; stores the payments by vendor and the invoices that wait."""
+    root = new_run_dir(spark, "payment-proposal")
+    decided = DatasetSink(f"{root}/decided.parquet")
+    register = read_table(spark, base_dir, "vendor_register")
+    decided.write(payables.payment_proposal(_typed(spark, base_dir), register, double_billed_invoices(spark, base_dir)))
+    proposal = decided.read(spark)
+    DatasetSink(f"{root}/payments.parquet").write(payables.vendor_payments(proposal))
+    DatasetSink(f"{root}/waiting.parquet").write(proposal.where(F.col("decision") != "pay").drop("_key"))
+    return proposal.drop("_key")
+
+
+def month_end_liabilities(
+    spark: SparkSession, base_dir: str, months: Sequence[datetime.date] = tuple(datetime.date(2024, m, 1) for m in range(7, 13))
+) -> DataFrame:
+    """What was owed on each liability account at the end of every month, as known then."""
+    ends = [(month.replace(day=28) + datetime.timedelta(days=4)).replace(day=1) - datetime.timedelta(days=1) for month in months]
+    return payables.month_end_liabilities(invoice_history(spark, base_dir), ends)
+
+
 def double_billed_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoices billed twice, over both extracts and the branch files."""
     branch = _taken(spark, base_dir, "branch_deliveries").select(*INVOICE_FIELDS, F.lit("branch").alias(SOURCE_COLUMN))
     return payables.double_billed_invoices(_both(spark, base_dir).unionByName(branch))
 
 
+def vendor_register_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered vendors whose names are nearly those of invoiced vendors that the register lacks."""
+    return lookalikes.vendor_register_lookalikes(_raw(spark, base_dir), read_table(spark, base_dir, "vendor_register"))
+
+
+def unusual_invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices whose total lies far outside what their vendor usually bills."""
+    return medians.unusual_invoice_totals(_typed(spark, base_dir))
+
+
+def missing_invoice_accruals(
+    spark: SparkSession,
+    base_dir: str,
+    first: datetime.date = datetime.date(2017, 1, 1),
+    last: datetime.date = datetime.date(2024, 6, 30),
+) -> DataFrame:
+    """Months in which a vendor that bills every month sent no invoice, with the amount to accrue."""
+    return accruals.missing_invoice_accruals(_typed(spark, base_dir), first, last)
+
+
 # Approximate aggregates
 
 
+def period_invoice_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices and usual totals of every month, quarter and year, told from stored daily summaries alone."""
+    return summaries.summarize_calendar(stored(summaries.daily_summaries(_typed(spark, base_dir)), "daily-summaries"))
+
+
 def approx_vendor_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_vendor_count(_raw(spark, base_dir))
 

@@ -16,6 +16,7 @@ from apflow.schema import INVOICE_FIELDS
 from apflow.session import new_run_dir
 from apflow.sources.extracts import read_table
 from apflow.sources.sinks import KeyedTable, SnapshotTable
+from apflow.streaming.billing import CrossFolderBilling
 from apflow.streaming.branches import BranchIntake
 from apflow.streaming.deliveries import DeliveryStream, read_landed_table
 
@@ -68,3 +69,10 @@ def stream_branch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     intake = BranchIntake(new_run_dir(spark, "branches"))
     intake.start(read_landed_table(spark, f"{base_dir}/branch_deliveries.parquet")).awaitTermination()
     return intake.lines(spark)
+
+
+def stream_cross_folder_billing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices that the central and the branch folder both bill within 30 days of each other."""
+    billing = CrossFolderBilling(new_run_dir(spark, "cross-folder"))
+    billing.run(*[read_landed_table(spark, f"{base_dir}/{name}") for name in (DELIVERIES_FILE, "branch_deliveries.parquet")])
+    return billing.warnings(spark)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from apflow.schema import INVOICE_FIELDS
 from apflow.sources.extracts import read_table
+from apflow.streaming.billing import CrossFolderBilling
 from apflow.streaming.deliveries import (
+    DELIVERED_AT,
+    DELIVERY_FIELDS,
+    FILE_NAME,
+    LINE_NO,
+    TAKEN_SCHEMA,
     DeliveryStream,
     latest_per_key,
     read_landed_lines,
@@ -121,3 +130,36 @@ def test_one_delivery_over_several_batches_is_taken_whole(spark, odd_dir, stop_a
     stream.start(read_landed_table(spark, folder, max_files_per_trigger=1)).awaitTermination()
     taken = stream.taken_lines(spark)
     assert taken.count() == taken.select("file_name", "line_no").distinct().count() == lines.count()
+
+
+def test_pairs_across_folders_are_found_once_over_several_runs(spark):
+    """Made-up lines land in three steps; a partner may come first, last, or too late, and the last run finds nothing new."""
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fields = [*DELIVERY_FIELDS, *INVOICE_FIELDS]
+    schema = StructType([TAKEN_SCHEMA[c] if c in DELIVERY_FIELDS else StructField(c, StringType()) for c in fields])
+
+    def land(folder, name, day, *invoices):
+        at = datetime.datetime(2024, 7, 1) + datetime.timedelta(days=day)
+        own = {"invoicevendorname": "Škoda Ltd" if folder == "central" else "skoda limited", "invoicetotal": "5"}
+        rows = [tuple({FILE_NAME: name, LINE_NO: i, DELIVERED_AT: at, "invoiceno": n, **own}.get(c) for c in fields) for i, n in enumerate(invoices, 2)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{landing}/{folder}")
+
+    billing = CrossFolderBilling(f"{landing}/state")
+    steps = [
+        [("central", "c1", 0, "A", "B", None, "D"), ("branch", "b1", 2, "A", "a", None)],
+        [("central", "c2", 20, "X", "A"), ("branch", "b2", 30, "B", "D", "B"), ("central", "c1", 21, "B")],
+        [("branch", "b3", 31, "D"), ("central", "c3", 33, "D")],
+        [],
+    ]
+    found = []
+    for step in steps:
+        for file in step:
+            land(*file)
+        billing.run(*[read_landed_lines(spark, f"{landing}/{folder}") for folder in ("central", "branch")])
+        pairs = billing.warnings(spark)
+        found.append(sorted((r.invoiceno, r.central_file_name, r.branch_file_name, r.branch_line_no) for r in pairs.collect()))
+        assert pairs.where("same_vendor and central_total = 5").count() == len(found[-1])
+    first = [("A", "c1", "b1", 2)]
+    second = sorted([*first, ("A", "c2", "b1", 2), ("B", "c1", "b2", 2), ("B", "c1", "b2", 4), ("D", "c1", "b2", 3)])
+    third = sorted([*second, ("D", "c3", "b2", 3), ("D", "c3", "b3", 2)])
+    assert found == [first, second, third, third]
