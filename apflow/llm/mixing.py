@@ -5,7 +5,8 @@ by the share it has.  How often a document occurs is drawn from the Poisson
 distribution with that mean, by inverting the distribution at a number between
 0 and 1 that a hash of the document and a seed gives.  The draw needs no state,
 repeats exactly when a lost task is run again, and treats every row alone, so a
-source that holds a third of all rows is no bottleneck.
+source that holds a third of all rows is no bottleneck.  A high rate is split into
+equal parts, whose draws are added, because a distribution's table grows with its mean.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from apflow.llm.blocks import block_count
 from apflow.session import new_run_dir
 
 
+#: Highest mean of one draw.
+MOST_MEAN = 500
+
+
 def hash_uniform(seed: int, *cols: Column) -> Column:
     """A number above 0 and below 1 that follows from the columns' values and the seed."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *cols), 12).cast("double") + 0.5) / F.lit(float(1 << 52))
@@ -85,15 +90,21 @@ def mix_sources(
         docs = docs.drop(copy_col)
     path = new_run_dir(spark, "source-rates")
     rates = repetition_rates(docs, weights, exponent, source_col)
-    rates.select("source", poisson_table(F.col("rate")).alias("sums")).write.parquet(path)
-    rates = spark.read.parquet(path).select(F.col("source").alias("_source"), F.col("sums").alias("_sums"))
+    draws = F.greatest(F.ceil(F.col("rate") / MOST_MEAN), F.lit(1))
+    rates.select("source", draws.alias("draws"), poisson_table(F.col("rate") / draws).alias("sums")).write.parquet(path)
+    rates = spark.read.parquet(path).select(F.col("source").alias("_source"), F.col("draws").alias("_draws"), F.col("sums").alias("_sums"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     drawn = docs.select(
         row.alias("_row"),
         F.col(source_col).cast("string").alias("_key"),
         hash_uniform(seed, F.col(id_col), F.col(text_col)).alias("_at"),
     ).join(rates, F.col("_key").eqNullSafe(F.col("_source")))
-    times = F.size(F.filter("_sums", lambda total: total < F.col("_at")))
+
+    def add_draw(times: Column, i: Column) -> Column:
+        at = F.when(i == 0, F.col("_at")).otherwise(hash_uniform(seed, F.col("_at"), i))
+        return times + F.size(F.filter("_sums", lambda total: total < at))
+
+    times = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("_draws") - 1), F.lit(0), add_draw)
     copies = drawn.select("_row", "_at", F.explode(F.sequence(F.lit(0), times)).alias("_copy")).where("_copy > 0")
     order = F.xxhash64(F.lit(seed + 1), F.col("_at"), F.col("_copy"))
     shuffled = copies.withColumn("_order", order).repartition(block_count(spark), "_order").sortWithinPartitions("_order")

@@ -8,15 +8,12 @@ variable ``TOKENIZER_DIR`` names on every machine.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apflow.llm import bpe, fingerprints, language, mixing, quality, rules, simhash, substrings, token_counts, toxicity, url_filters
-from apflow.llm.blocks import block_count, range_block, range_starts
+from apflow.llm import bpe, language, mixing, quality, rules, simhash, substrings, token_counts, toxicity, url_filters
 from apflow.llm.samples import fold
 
 #: Longest input of a training context in tokens.
@@ -51,56 +48,6 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _compare_with_next(rows: pa.Table) -> pa.Table:
-    """Fingerprints of a range of documents; the row that follows the range comes marked."""
-    rows = rows.sort_by([("follows", "ascending"), ("doc_id", "ascending")])
-    texts = [t or "" for t in rows["text"].to_pylist()]
-    own = [fingerprints.digest(t.encode()) for t in texts]
-    found = []
-    for i, (doc_id, follows) in enumerate(zip(rows["doc_id"].to_pylist(), rows["follows"].to_pylist(), strict=True)):
-        if follows:
-            break
-        following = (i + 1) % len(texts)
-        half = len(texts[i]) // 2
-        edited = (texts[i][: len(texts[i]) - half] + texts[following][:half]).encode()
-        changed = fingerprints.digest(edited)
-        found.append(
-            {
-                "doc_id": doc_id,
-                "n_chars": len(texts[i]),
-                "edited_sha256": hashlib.sha256(edited).hexdigest(),
-                "fingerprint": own[i],
-                "edited_fingerprint": changed,
-                "near_edited": fingerprints.likeness(own[i], changed),
-                "near_next": fingerprints.likeness(own[i], own[following]),
-            }
-        )
-    return pa.Table.from_pylist(found)
-
-
-def fingerprinted_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How alike fingerprints are for a half-edited text and for an unrelated one.
-
-    The second half of every text is replaced with the beginning of the next
-    document's, by ascending id; the first follows the last.  Documents are cut
-    into ranges of ids, and the first document of each range is also sent to the
-    range before.
-    """
-    docs = _table(spark, base_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    starts = range_starts(docs, "doc_id", block_count(spark))
-    block = range_block(F.col("doc_id"), starts)
-    first = F.get(F.array(*[F.lit(s).cast("long") for s in starts]), block - 1) == F.col("doc_id")
-    before = F.when(block == 1, F.lit(len(starts))).otherwise(block - 1)
-    places = F.array(F.struct(block.alias("block"), F.lit(False).alias("follows")))
-    follower = F.array(F.struct(before.alias("block"), F.lit(True).alias("follows")))
-    dealt = docs.select("doc_id", "text", F.inline(F.when(first, F.concat(places, follower)).otherwise(places)))
-    return dealt.groupBy("block").applyInArrow(
-        _compare_with_next,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
-        " near_edited double, near_next double",
-    )
-
-
 def ruled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts that quality rules read, and which documents to keep.
 

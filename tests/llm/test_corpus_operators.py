@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from apflow.llm import bpe, fingerprints, language, mixing, quality, rules, simhash, substrings, toxicity
 from apflow.llm.gru import ByteGru, to_matrix
-from apflow.llm.queries import fingerprinted_documents, tokenizer_file
+from apflow.llm.queries import tokenizer_file
 from apflow.llm.token_counts import SplitMachine, TokenCounter, count_tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, block int, row string, ids string"
@@ -161,20 +161,16 @@ def test_votes_that_agree_outweigh_one_that_does_not(spark):
     assert 0.75 < prior < 0.95 and on_bad[0] > 0.5 > on_good[0]
 
 
-def test_fingerprints_are_close_for_edited_texts(spark, docs, none, small_dir):
+def test_fingerprints_are_close_for_edited_texts(docs, rows, none):
     assert fingerprints.fingerprint_texts(none).count() == 0
     found = fingerprints.fingerprint_texts(docs).collect()
     assert len({r.fingerprint for r in found if r.text == found[5].text}) == 1
-    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
-    order = sorted(texts)
-    compared = {r.doc_id: r for r in fingerprinted_documents(spark, small_dir).collect()}
-    assert sorted(compared) == order
-    for i, doc_id in enumerate(order):
-        text, following = texts[doc_id], texts[order[(i + 1) % len(order)]]
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert compared[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert np.mean([r.near_edited > r.near_next for r in compared.values()]) > 0.9
+    texts = [r[1] for r in rows if r[1] and len(r[1]) > 300]
+    for text, other in zip(texts, texts[1:], strict=False):
+        edited = text[: len(text) * 3 // 4] + "  other end " * 3
+        own, near, far = (fingerprints.digest(t.encode()) for t in (text, edited, "unlike " + other[::-1]))
+        assert fingerprints.likeness(own, own) == 1
+        assert 0 <= fingerprints.likeness(own, far) < fingerprints.likeness(own, near) <= 1
 
 
 def test_mixing_keeps_expected_rates(spark, docs, none):
@@ -186,6 +182,9 @@ def test_mixing_keeps_expected_rates(spark, docs, none):
     sizes = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert sizes["small"] == pytest.approx(10_000, rel=0.05) and sizes["large"] == pytest.approx(10_000, rel=0.05)
     assert mixed.select("doc_id", "copy").distinct().count() == mixed.count()
+    few = spark.createDataFrame([(i, "t", "tiny" if i < 3 else "rest") for i in range(12_000)], "doc_id long, text string, source string")
+    copies = mixing.mix_sources(few, {"tiny": 1.0}).groupBy("doc_id").count().collect()
+    assert len(copies) == 3 and all(abs(r["count"] - 4_000) < 400 for r in copies)
     assert mixing.mix_sources(docs).columns == docs.columns
     assert mixing.mix_sources(none).count() == 0
 
