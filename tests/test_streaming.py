@@ -133,7 +133,7 @@ def test_one_delivery_over_several_batches_is_taken_whole(spark, odd_dir, stop_a
 
 
 def test_pairs_across_folders_are_found_once_over_several_runs(spark):
-    """Made-up lines land in three steps; a partner may come first, last, or too late, and the last run finds nothing new."""
+    """Made-up lines land in steps; a partner may come first, last, or too late, and the last run finds nothing new."""
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     fields = [*DELIVERY_FIELDS, *INVOICE_FIELDS]
     schema = StructType([TAKEN_SCHEMA[c] if c in DELIVERY_FIELDS else StructField(c, StringType()) for c in fields])
@@ -146,6 +146,7 @@ def test_pairs_across_folders_are_found_once_over_several_runs(spark):
 
     billing = CrossFolderBilling(f"{landing}/state")
     steps = [
+        [("central", "c0", 0, "Q"), ("branch", "b0", 0, "R")],
         [("central", "c1", 0, "A", "B", None, "D"), ("branch", "b1", 2, "A", "a", None)],
         [("central", "c2", 20, "X", "A"), ("branch", "b2", 30, "B", "D", "B"), ("central", "c1", 21, "B")],
         [("branch", "b3", 31, "D"), ("central", "c3", 33, "D")],
@@ -162,4 +163,4 @@ def test_pairs_across_folders_are_found_once_over_several_runs(spark):
     first = [("A", "c1", "b1", 2)]
     second = sorted([*first, ("A", "c2", "b1", 2), ("B", "c1", "b2", 2), ("B", "c1", "b2", 4), ("D", "c1", "b2", 3)])
     third = sorted([*second, ("D", "c3", "b2", 3), ("D", "c3", "b3", 2)])
-    assert found == [first, second, third, third]
+    assert found == [[], first, second, third, third]
