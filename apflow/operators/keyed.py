@@ -20,6 +20,7 @@ from apflow.sql_reference import TYPED_CTE, date_sql
 
 NON_KEY_FIELDS: tuple[str, ...] = tuple(f for f in INVOICE_FIELDS if f != KEY_FIELD)
 BATCH = "batch"
+TARGET = "target"
 
 
 def first_per_key(
@@ -96,6 +97,28 @@ def stale_keys(store: DataFrame, *extracts: DataFrame, key: str = KEY_FIELD) ->
     return store.join(current, key, "left_anti")
 
 
+def table_corrections(store: DataFrame, target: DataFrame, key: str = KEY_FIELD) -> DataFrame:
+    """What must change in ``store`` for it to equal ``target``; both hold one row per non-NULL key.
+
+    One row per key on which they differ: ``action`` is ``add``, ``replace`` or
+    ``delete``, ``changed_fields`` names the differing fields of a replacement,
+    and ``target`` holds the row to write (NULL for a deletion).  NULL equals
+    NULL and NaN equals NaN.
+    """
+    fields = [c for c in target.columns if c != key]
+    sides = [
+        df.where(F.col(key).isNotNull()).select(key, F.struct(*(fields if name == "held" else target.columns)).alias(name))
+        for df, name in ((store, "held"), (target, TARGET))
+    ]
+    differing = [F.when(~F.col(f"held.{c}").eqNullSafe(F.col(f"{TARGET}.{c}")), c) for c in fields]
+    both = F.col("held").isNotNull() & F.col(TARGET).isNotNull()
+    action = F.when(F.col("held").isNull(), "add").when(F.col(TARGET).isNull(), "delete").otherwise("replace")
+    compared = sides[0].join(sides[1], key, "full").select(
+        key, action.alias("action"), F.when(both, F.concat_ws(",", *differing)).alias("changed_fields"), TARGET
+    )
+    return compared.where("changed_fields is null or changed_fields != ''")
+
+
 _ORDER = ", ".join(f"{f} ASC NULLS LAST" for f in NON_KEY_FIELDS)
 
 DEDUP_INVOICES_BY_KEY_SQL = TYPED_CTE + (
@@ -127,3 +150,13 @@ STALE_STORE_KEYS_SQL = (
     "SELECT * FROM invoice_store s WHERE NOT EXISTS (SELECT 1 FROM ap_invoices a WHERE a.InvoiceNo = s.invoiceno) "
     "AND NOT EXISTS (SELECT 1 FROM legacy_invoice_extract l WHERE l.INVOICENO = s.invoiceno)"
 )
+
+_CHANGED = ", ".join(f"CASE WHEN s.{f} IS DISTINCT FROM k.{f} THEN '{f}' END" for f in NON_KEY_FIELDS)
+
+KEYED_STORE_REPAIR_SQL = (
+    f"WITH k AS ({KEYED_INVOICES_SQL}), c AS (SELECT coalesce(k.invoiceno, s.invoiceno) AS invoiceno, "
+    "CASE WHEN s.invoiceno IS NULL THEN 'add' WHEN k.invoiceno IS NULL THEN 'delete' ELSE 'replace' END AS action, "
+    f"concat_ws(',', {_CHANGED}) AS changed FROM k FULL JOIN invoice_store s ON k.invoiceno = s.invoiceno) "
+    "SELECT invoiceno, action, CASE WHEN action = 'replace' THEN changed END AS changed_fields FROM c "
+    "WHERE action != 'replace' OR changed != ''"
+)

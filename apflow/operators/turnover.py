@@ -118,6 +118,24 @@ def turnover_by_paying_org(typed: DataFrame) -> DataFrame:
     return net_turnover_by(typed, "payingorg")
 
 
+def turnover_subtotals(typed: DataFrame) -> DataFrame:
+    """Net turnover by paying organisation, vendor and invoice month, and for every combination of fewer of them.
+
+    ``summed_over`` names the fields that a row adds up over, so that a NULL
+    in one of the others is a missing value.  Groups without any signed
+    contribution are absent.  Rows are added up to the finest groups first;
+    only those are repeated for the eight combinations.
+    """
+    fields = ["payingorg", VENDOR, "invoice_month"]
+    month = F.trunc(parse_date(F.col("invoicedate")), "month").alias("invoice_month")
+    finest = typed.groupBy("payingorg", VENDOR, month).agg(F.sum(contribution()).alias("part"))
+    sums = finest.where("part is not null").cube(*fields).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 1, c) for c in fields]).alias("summed_over"),
+        money(F.sum("part")).alias("net_turnover"),
+    )
+    return sums.select("summed_over", *fields, "net_turnover")
+
+
 _SIGNED = (
     "CASE WHEN invoicestatusdesc = 'Paid-in-Full' THEN invoicetotal "
     "WHEN invoicestatusdesc IN ('Rejected', 'Exception') THEN -invoicetotal END"
@@ -172,3 +190,12 @@ TURNOVER_BY_PAYING_ORG_SQL = TYPED_CTE + (
     f"SELECT payingorg, round(sum({_SIGNED}), 2) AS net_turnover FROM typed GROUP BY 1 "
     f"HAVING sum({_SIGNED}) IS NOT NULL"
 )
+
+TURNOVER_SUBTOTALS_SQL = TYPED_CTE + (
+    "SELECT concat_ws(',', CASE WHEN grouping(payingorg) = 1 THEN 'payingorg' END, "
+    "CASE WHEN grouping(invoicevendorname) = 1 THEN 'invoicevendorname' END, "
+    "CASE WHEN grouping(invoice_month) = 1 THEN 'invoice_month' END) AS summed_over, "
+    "payingorg, invoicevendorname, invoice_month, round(sum(signed), 2) AS net_turnover FROM ("
+    f"SELECT *, CAST(date_trunc('month', {date_sql('invoicedate')}) AS DATE) AS invoice_month, {_SIGNED} AS signed FROM typed) "
+    "GROUP BY CUBE (payingorg, invoicevendorname, invoice_month) HAVING sum(signed) IS NOT NULL"
+)

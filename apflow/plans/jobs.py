@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apflow.operators.averages import above_vendor_average
-from apflow.operators.keyed import BATCH, published_rows, upsert_winners
+from apflow.operators.keyed import BATCH, TARGET, published_rows, table_corrections, upsert_winners
 from apflow.operators.lateness import late_invoices
 from apflow.operators.turnover import DEFAULT_REPORT_LIMIT, DEFAULT_TOP_K, report_lines, top_vendors, vendor_report
 from apflow.schema import INVOICE_FIELDS
@@ -161,6 +161,18 @@ def incremental_run(
     return new
 
 
+def repair_keyed_table(spark: SparkSession, table: SnapshotTable, target: DataFrame) -> DataFrame:
+    """Bring ``table`` to the rows of ``target`` (one per key) by writing only the differences.
+
+    Returns the corrections, which are stored before they are applied: a stopped
+    repair is run again and finds what is still to do.
+    """
+    corrections = store_rows(table_corrections(table.read(spark), target, table.key), "table-corrections")
+    written = corrections.where(F.col("action") != "delete").select(f"{TARGET}.*")
+    table.upsert(spark, written, corrections.where(F.col("action") == "delete"))
+    return corrections.drop(TARGET)
+
+
 def vendor_turnover_report(
     spark: SparkSession,
     invoices: DataFrame,

@@ -211,6 +211,11 @@ def turnover_by_paying_org(spark: SparkSession, base_dir: str) -> DataFrame:
     return turnover.turnover_by_paying_org(_typed(spark, base_dir))
 
 
+def turnover_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net turnover by paying organisation, vendor and month, with every subtotal."""
+    return turnover.turnover_subtotals(_typed(spark, base_dir))
+
+
 # Publishing and the keyed table
 
 
@@ -252,6 +257,13 @@ def keyed_store_merge_twice(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def keyed_store_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a copy of the stored keyed table needed to equal the table that a run into an empty one gives."""
+    table = SnapshotTable(f"{new_run_dir(spark, 'store')}/keyed_invoices")
+    table.replace(spark, read_table(spark, base_dir, STORE).select(*INVOICE_FIELDS))
+    return jobs.repair_keyed_table(spark, table, keyed.keyed_invoices(_typed(spark, base_dir)))
+
+
 def incremental_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the landed files add to the published invoices of the primary extract."""
     outputs = jobs.RunOutputs(new_run_dir(spark, "incremental"))

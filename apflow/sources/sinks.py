@@ -22,7 +22,7 @@ from typing import Protocol
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from apflow.functions.records import message_key, record_text
 from apflow.operators.keyed import merge_keyed
@@ -144,6 +144,7 @@ _VERSION_LOG_SCHEMA = StructType(
 BASE = "base"
 DELTA = "delta"
 VERSION = "version"
+DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,8 @@ class SnapshotTable:
 
     ``replace`` writes a new base version holding the whole table; ``upsert``
     writes only the given rows (one per key) as a new delta version, so its
-    cost grows with the rows written, not with the table.  A version counts
+    cost grows with the rows written, not with the table; keys to delete go
+    into the same version, marked as such.  A version counts
     once its number is appended to the version log; a write stopped before
     that is ignored and the retry overwrites it.  Reading reduces the deltas
     since the last base to their latest row per key and merges those into the
@@ -193,27 +195,35 @@ class SnapshotTable:
         live = [v for v, _ in log if v >= base]
         if not live:
             return spark.createDataFrame([], self.schema)
-        full = StructType([*self.schema.fields, StructField(VERSION, LongType(), False)])
-        versions = spark.read.schema(full).parquet(self._versions_path()).where(F.col(VERSION).isin(live))
-        stored = versions.where(F.col(VERSION) == base).select(*self.schema.fieldNames())
+        marks = [StructField(DELETED, BooleanType(), True), StructField(VERSION, LongType(), False)]
+        versions = spark.read.schema(StructType([*self.schema.fields, *marks])).parquet(self._versions_path())
+        versions = versions.where(F.col(VERSION).isin(live))
+        stored = versions.where(F.col(VERSION) == base).select(*self.schema.fieldNames(), DELETED)
         if live == [base]:
-            return stored
-        others = [c for c in self.schema.fieldNames() if c != self.key]
+            return stored.drop(DELETED)
+        others = [c for c in stored.columns if c != self.key]
         latest = versions.where(F.col(VERSION) > base).groupBy(self.key).agg(
             F.max(F.struct(F.col(VERSION), F.struct(*[F.col(c) for c in others]).alias("row"))).alias("_m")
         )
         updates = latest.select(self.key, *[F.col(f"_m.row.{c}").alias(c) for c in others])
-        return merge_keyed(stored, updates, self.key)
+        return merge_keyed(stored, updates, self.key).where(F.col(DELETED).isNull()).drop(DELETED)
 
     def _commit(self, spark: SparkSession, rows: DataFrame, kind: str) -> None:
         version = self.current_version(spark) + 1
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._snapshot_path(version))
+        columns = [c for c in rows.columns if c in (*self.schema.fieldNames(), DELETED)]
+        rows.select(*columns).write.mode("overwrite").parquet(self._snapshot_path(version))
         spark.createDataFrame([(version, kind)], "version long, kind string").select(
             VERSION, "kind", F.current_timestamp().alias("committed_at")
         ).write.mode("append").parquet(self._log_path())
 
-    def upsert(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Replace rows by key with ``rows``, which must hold one row per non-NULL key."""
+    def upsert(self, spark: SparkSession, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Replace rows by key with ``rows``, which must hold one row per non-NULL key.
+
+        The keys in ``deleted``, none of them in ``rows``, leave the table in the same version.
+        """
+        if deleted is not None:
+            marked = deleted.select(self.key, F.lit(True).alias(DELETED))
+            rows = rows.select(*self.schema.fieldNames()).unionByName(marked, allowMissingColumns=True)
         self._commit(spark, rows.where(F.col(self.key).isNotNull()), DELTA)
 
     def replace(self, spark: SparkSession, rows: DataFrame) -> None:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from apflow.operators import averages, keyed, lateness
 from apflow.plans import jobs
-from apflow.schema import EXTRACT_HEADERS, SchemaBindingError
+from apflow.schema import EXTRACT_HEADERS, INVOICE_FIELDS, SchemaBindingError
 from apflow.sources.csv_files import read_round_trip_csv, write_invoice_csv
 from apflow.sources.extracts import read_invoice_csv, read_table, typed_invoices
-from apflow.sources.sinks import MessageTopic, header_value
+from apflow.sources.sinks import MessageTopic, SnapshotTable, header_value
+from tests.compare import rows_of
 from tests.edge_invoices import edge_extract
 
 
@@ -147,3 +148,24 @@ def test_keyed_table_upserts_deltas_and_compacts(spark):
     assert sorted((r.invoiceno, r.invoicevendorname) for r in table.read(spark).collect()) == want
     table.replace(spark, rows(("Z", "z")))
     assert [(r.invoiceno, r.invoicevendorname) for r in table.read(spark).collect()] == [("Z", "z")]
+
+
+def test_repair_writes_only_differences_and_then_finds_none(spark, odd_dir):
+    table = SnapshotTable(f"{scratch()}/keyed_invoices")
+    store = read_table(spark, odd_dir, "invoice_store").select(*INVOICE_FIELDS)
+    target = keyed.keyed_invoices(typed_invoices(read_table(spark, odd_dir, "ap_invoices")))
+    odd = target.limit(1).withColumns({"invoiceno": F.lit("both"), "invoicetotal": F.lit(float("nan")), "pono": F.lit(None).cast("string")})
+    target = jobs.store_rows(target.unionByName(odd), "target")
+    table.replace(spark, store.unionByName(odd))
+    found = jobs.repair_keyed_table(spark, table, target)
+    assert {r.action for r in found.collect()} == {"add", "delete", "replace"}
+    assert found.where("invoiceno = 'both'").isEmpty()
+    assert rows_of(table.read(spark)) == rows_of(target)
+    assert jobs.repair_keyed_table(spark, table, target).isEmpty()
+
+    gone = target.where("invoiceno = 'both'")
+    table.upsert(spark, target.limit(0), gone)
+    assert table.read(spark).where("invoiceno = 'both'").isEmpty()
+    table.upsert(spark, gone)
+    table.compact(spark)
+    assert rows_of(table.read(spark)) == rows_of(target)

@@ -52,6 +52,8 @@ CHECKED = {
     "keyed_invoices": (reports.keyed_invoices, keyed.KEYED_INVOICES_SQL),
     "payables_aging": (reports.payables_aging, payables.PAYABLES_AGING_SQL),
     "keyed_store_merge": (reports.keyed_store_merge, keyed.KEYED_STORE_MERGE_SQL),
+    "keyed_store_repair": (reports.keyed_store_repair, keyed.KEYED_STORE_REPAIR_SQL),
+    "turnover_subtotals": (reports.turnover_subtotals, turnover.TURNOVER_SUBTOTALS_SQL),
     "stale_store_keys": (reports.stale_store_keys, keyed.STALE_STORE_KEYS_SQL),
     "dedup_invoices_by_key": (reports.dedup_invoices_by_key, keyed.DEDUP_INVOICES_BY_KEY_SQL),
     "exact_duplicate_rows": (reports.exact_duplicate_rows, quality.EXACT_DUPLICATE_ROWS_SQL),
