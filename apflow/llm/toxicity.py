@@ -6,22 +6,26 @@ adds the phrases typical of its own class.  A window that the toxic dictionary
 compresses better than the ordinary one holds toxic phrases.  The savings of a
 text's windows become a probability through a logistic curve fitted on labelled
 texts that the dictionaries have not seen.
+
+Spark counts the phrases and measures the savings; its driver gets the phrases
+that fit into a dictionary and a few numbers for each text, but no text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apflow.llm.samples import labelled_sample
+from apflow.session import stored
 
 #: Bytes in a window, at most; windows end between words.
 WINDOW = 80
@@ -38,46 +42,42 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _phrases(word: bytes) -> set[bytes]:
-    """A word, and the beginnings it may share with its other forms."""
-    spaced = b" " + word
-    return {spaced[:6], spaced[:7], spaced[:8], spaced + b" "}
+def phrase_counts(rows: DataFrame) -> DataFrame:
+    """In how many contexts each ``phrase`` occurs in toxic texts (``n1``) and in ordinary ones (``n0``).
 
+    A phrase is a word, or a beginning that it may share with its other forms.
+    A context is a word with the word before it, counted once for each label
+    however often it occurs, so that many copies of a text weigh no more than one.
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    words = F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.struct(F.xxhash64(a, b).alias("context"), b.alias("word")))
+    contexts = rows.where("text is not null").select("label", F.inline(pairs)).where("word is not null").distinct()
+    ones = [F.count_if(F.col("label") == y).alias(f"n{y}") for y in (1, 0)]
+    spaced = F.encode(F.concat(F.lit(" "), "word"), "UTF-8")
+    beginnings = [F.substring(spaced, 1, n) for n in (6, 7, 8)]
+    phrases = F.array_distinct(F.array(*beginnings, F.encode(F.concat(F.lit(" "), "word", F.lit(" ")), "UTF-8")))
+    found = contexts.groupBy("word").agg(*ones).select(F.explode(phrases).alias("phrase"), "n1", "n0")
+    return found.groupBy("phrase").agg(F.sum("n1").alias("n1"), F.sum("n0").alias("n0"))
+
+
+def _first(counts: DataFrame, rank: Column, most: int) -> list[tuple[float, bytes]]:
+    """The phrases of highest rank (null: none), several times as many as fit into ``most`` bytes.
+
+    Of equal ones the longest beginning of a word comes first, as it holds the others.
+    """
+    ranked = counts.select(rank.alias("rank"), "phrase").where("rank is not null")
+    return [(r.rank, bytes(r.phrase)) for r in ranked.orderBy(F.desc("rank"), F.desc("phrase")).limit(4 * most).collect()]
 
-def phrase_counts(texts: Sequence[str | None]) -> tuple[Counter[bytes], int]:
-    """In how many contexts each phrase occurs, and the number of contexts.
 
-    A context is a word with the word before it, counted once however often it
-    occurs, so that many copies of a text weigh no more than one.
-    """
-    numbers: dict[bytes, int] = {}
-    pairs = [np.zeros(0, np.int64)]
-    for text in texts:
-        ids = np.array([numbers.setdefault(w, len(numbers)) for w in _words(text)], np.int64)
-        pairs.append(np.unique(ids[:-1] << 32 | ids[1:]))
-    distinct = np.unique(np.concatenate(pairs))
-    contexts = np.bincount(distinct & 0xFFFFFFFF, minlength=len(numbers)).tolist()
-    counts: Counter[bytes] = Counter()
-    for word, n in zip(numbers, contexts, strict=True):
-        if n:
-            for phrase in _phrases(word):
-                counts[phrase] += n
-    return counts, len(distinct)
-
-
-def _typical(own: Counter[bytes], n_own: int, other: Counter[bytes], n_other: int) -> list[tuple[float, bytes]]:
-    """Phrases much more frequent in one class, by how many standard errors they stand out."""
-    found = []
-    for phrase, n in own.items():
-        if n >= 4:
-            m = other.get(phrase, 0)
-            ratio = np.log((n + 0.5) / (n_own + 1)) - np.log((m + 0.5) / (n_other + 1))
-            if ratio > RATIO:
-                found.append((float(ratio / np.sqrt(1 / (n + 0.5) + 1 / (m + 0.5))), phrase))
-    return sorted(found, reverse=True)
-
-
-def _joined(phrases: Iterator[bytes], most: int) -> bytes:
+def _standing_out(own: str, other: str, n_own: int, n_other: int) -> Column:
+    """By how many standard errors a phrase is more frequent in its own class; null if it is not typical of it."""
+    n, m = F.col(own) + 0.5, F.col(other) + 0.5
+    ratio = F.log(n / (n_own + 1)) - F.log(m / (n_other + 1))
+    return F.when((F.col(own) >= 4) & (ratio > RATIO), ratio / F.sqrt(1 / n + 1 / m))
+
+
+def _joined(phrases: Iterable[bytes], most: int) -> bytes:
     """Phrases in one string, the first ones last, where references to them are shortest."""
     out = b""
     for phrase in phrases:
@@ -147,39 +147,50 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return center, scale, w
 
 
-def fit(texts: Sequence[str | None], toxic: np.ndarray) -> ToxicityModel:
-    """Train dictionaries on two thirds of the texts and fit the curve on the rest, by position."""
-    held = np.arange(len(texts)) % 3 == 2
-    classes = [phrase_counts([t for t, h, y in zip(texts, held, toxic, strict=True) if not h and y == c]) for c in (1, 0)]
-    (bad, n_bad), (good, n_good) = classes
-    shared = sorted(bad.keys() & good.keys(), key=lambda p: (-min(bad[p] / n_bad, good[p] / n_good), p))
-    common = _joined(iter(shared), COMMON)
-    typical = [_typical(bad, n_bad, good, n_good), _typical(good, n_good, bad, n_bad)]
-    rest, y = [t for t, h in zip(texts, held, strict=True) if h], toxic[held].astype(float)
-    best: tuple[float, ToxicityModel] | None = None
-    for least in DEVIATIONS:
-        parts = [_joined((p for z, p in found if z >= least), TYPICAL) for found in typical]
-        model = ToxicityModel(*(p + common + b" " for p in parts))
-        x = np.array([model.numbers(t) for t in rest]).reshape(-1, NUMBERS)
-        if not len(rest):
-            x, y = np.zeros((2, NUMBERS)), np.array([0.0, 1.0])
-        center, scale, weights = _logistic(x, y)
-        model = ToxicityModel(model.toxic, model.ordinary, *(tuple(v.tolist()) for v in (center, scale, weights)))
-        p = np.clip(model.probability(x), 1e-6, 1 - 1e-6)
-        loss = float(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean())
-        if best is None or loss < best[0]:
-            best = loss, model
-    return best[1]
+def _dictionaries(rows: DataFrame) -> list[ToxicityModel]:
+    """A pair of dictionaries for each of ``DEVIATIONS``, trained on all of ``rows`` (``text``, ``label``)."""
+    counts = stored(phrase_counts(rows), "toxicity-phrases")
+    whole_words = F.col("phrase").endswith(F.lit(b" "))
+    n1, n0 = (n or 0 for n in counts.where(whole_words).agg(F.sum("n1"), F.sum("n0")).first())
+    shared = F.least(F.col("n1") / max(n1, 1), F.col("n0") / max(n0, 1))
+    common = _joined((p for _, p in _first(counts, F.when(shared > 0, shared), COMMON)), COMMON)
+    typical = [_first(counts, _standing_out(*sides), TYPICAL) for sides in (("n1", "n0", n1, n0), ("n0", "n1", n0, n1))]
+    return [
+        ToxicityModel(*(_joined((p for z, p in found if z >= least), TYPICAL) + common + b" " for found in typical))
+        for least in DEVIATIONS
+    ]
 
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: int = 9_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> ToxicityModel:
-    """Train on the texts of at most ``most`` labels (1 toxic, 0 ordinary; null is no label)."""
+    """Train on the texts of at most ``most`` labels (1 toxic, 0 ordinary; null is no label).
+
+    Two thirds of them train the dictionaries; the curve is fitted on the rest.
+    """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows = labelled_sample(texts, labels.select(F.col(id_col).alias("doc_id"), label_col), label_col, most)
-    found = sorted(rows.select(F.xxhash64("doc_id").alias("at"), "text", "label").collect(), key=lambda r: (r.at, r.label))
-    return fit([r.text for r in found], np.array([r.label for r in found], np.int64))
+    drawn = labelled_sample(texts, labels.select(F.col(id_col).alias("doc_id"), label_col), label_col, most)
+    held = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(3)) == 2
+    rows = stored(drawn.select("text", "label", held.alias("held")), "toxicity-sample")
+    models = _dictionaries(rows.where("not held"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = [[n for model in models for n in model.numbers(t)] for t in batch.column("text").to_pylist()]
+            found = pa.array(numbers, pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), found], ["label", "numbers"])
+
+    rest = sorted(rows.where("held").select("text", "label").mapInArrow(measure, "label int, numbers array<double>").collect())
+    rest = rest or [(y, [float(y)] * NUMBERS * len(models)) for y in (0, 1)]
+    y = np.array([label for label, _ in rest], float)
+    numbers = np.array([found for _, found in rest]).reshape(len(rest), len(models), NUMBERS)
+    fitted = []
+    for i, model in enumerate(models):
+        curve = _logistic(numbers[:, i], y)
+        model = ToxicityModel(model.toxic, model.ordinary, *(tuple(v.tolist()) for v in curve))
+        p = np.clip(model.probability(numbers[:, i]), 1e-6, 1 - 1e-6)
+        fitted.append((float(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean()), i, model))
+    return min(fitted)[2]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
