@@ -4,7 +4,8 @@ Landed files arrive in a folder; each row is one data line with its file's
 ``file_name``, ``line_no`` and ``delivered_at`` before the 17 invoice fields.
 A file is taken once, under its name, from its first delivery: a later
 delivery of a name already taken is ignored, and a line repeated outright
-counts once.  The lines of one delivery may arrive over several batches.
+counts once.  The lines of one delivery may arrive over several batches, and
+an earlier delivery may be read after a later one, whose lines it then replaces.
 
 One ``foreachBatch`` function does the work of each micro-batch with batch
 DataFrames.  It finds each file's first delivery in the batch, drops lines
@@ -14,21 +15,24 @@ batch's own partition (see ``BatchLedger``).  The outputs are
 
 * ``lines``: the taken, typed lines;
 * ``files``: the register of taken files and their first delivery;
-* ``vendor_totals`` and ``vendor_turnover``: per-batch partial sums, the
-  running state of the vendor average and net turnover;
-* ``day_counts``: per-batch file and line counts per delivery day;
-* ``store_updates``: per-batch latest row per invoice number; the batch's
+* ``vendor_totals`` and ``vendor_turnover``: partial sums per batch and
+  delivery, the running state of the vendor average and net turnover;
+* ``day_counts``: line counts per batch and delivery;
+* ``store_updates``: latest row per invoice number, batch and delivery; the batch's
   invoices are upserted into the keyed table with their latest version so far;
 * ``alerts``: late invoices, each also sent to the message topic.
 
-Results are read by folding the partitions: partial aggregates are summed.  Nothing is collected to the
+Results are read by folding the partitions: those of each file's first delivery
+are kept, and partial aggregates are summed.  What was sent or upserted from a
+delivery that proves not to be the first can't be taken back: its messages stay,
+and so do its rows for invoices that no first delivery holds.  Nothing is collected to the
 driver, and a stop at any point followed by a restart from the checkpoint
 yields the same final result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +64,7 @@ from apflow.streaming.ledger import BatchLedger
 FILE_NAME = "file_name"
 LINE_NO = "line_no"
 DELIVERED_AT = "delivered_at"
+DELIVERY: tuple[str, ...] = (FILE_NAME, DELIVERED_AT)
 DELIVERY_FIELDS: tuple[str, ...] = (FILE_NAME, LINE_NO, DELIVERED_AT)
 
 TAKEN_SCHEMA = StructType(
@@ -73,18 +78,19 @@ TAKEN_SCHEMA = StructType(
 FILES_SCHEMA = StructType([StructField(FILE_NAME, StringType(), True), StructField(DELIVERED_AT, TimestampType(), True)])
 VENDOR_TOTALS_SCHEMA = StructType(
     [
+        *FILES_SCHEMA.fields,
         StructField("invoicevendorname", StringType(), True),
         StructField("total_sum", DoubleType(), True),
         StructField("total_count", LongType(), True),
     ]
 )
 VENDOR_TURNOVER_SCHEMA = StructType(
-    [StructField("invoicevendorname", StringType(), True), StructField("net_sum", DoubleType(), True)]
+    [*FILES_SCHEMA.fields, StructField("invoicevendorname", StringType(), True), StructField("net_sum", DoubleType(), True)]
 )
 DAY_COUNTS_SCHEMA = StructType(
     [
+        *FILES_SCHEMA.fields,
         StructField("delivery_day", DateType(), True),
-        StructField(FILE_NAME, StringType(), True),
         StructField("lines", LongType(), True),
     ]
 )
@@ -135,29 +141,29 @@ def take_first_deliveries(
 
     ``taken_before`` lists the files taken by earlier batches with the time of
     the delivery taken.  One delivery may be spread over several batches: its
-    further lines are taken too, unless ``lines_before`` holds them already,
-    while lines of a later delivery are ignored.  The per-file minimum is an
+    further lines are taken too, unless ``lines_before`` holds them already.
+    Lines of a later delivery are ignored, those of an earlier one taken.  The per-file minimum is an
     aggregate joined back, so a large file is never gathered into one task.
     """
     first = batch.groupBy(FILE_NAME).agg(F.min(DELIVERED_AT).alias("_first_at"))
     if taken_before is not None:
         known = taken_before.groupBy(FILE_NAME).agg(F.min(DELIVERED_AT).alias("_known_at"))
         first = first.join(known, FILE_NAME, "left").select(
-            FILE_NAME, F.coalesce("_known_at", "_first_at").alias("_first_at")
+            FILE_NAME, F.least("_known_at", "_first_at").alias("_first_at")
         )
     lines = batch.join(first, FILE_NAME).where(F.col(DELIVERED_AT) == F.col("_first_at")).drop("_first_at")
     lines = lines.dropDuplicates([FILE_NAME, LINE_NO])
     if lines_before is not None:
-        lines = lines.join(lines_before.select(FILE_NAME, LINE_NO), [FILE_NAME, LINE_NO], "left_anti")
+        lines = lines.join(lines_before.select(*DELIVERY_FIELDS), list(DELIVERY_FIELDS), "left_anti")
     typed = typed_invoices(lines, keep=DELIVERY_FIELDS)
     return typed.select(*DELIVERY_FIELDS, *INVOICE_FIELDS)
 
 
-def latest_per_key(rows: DataFrame, key: str = KEY_FIELD) -> DataFrame:
-    """Per non-NULL key the row with the latest delivery, then larger file name, then line."""
+def latest_per_key(rows: DataFrame, key: str = KEY_FIELD, within: Sequence[str] = ()) -> DataFrame:
+    """Per non-NULL key (and ``within``) the row with the latest delivery, then larger file name, then line."""
     best = (
         rows.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(key, *within)
         .agg(F.max(F.struct(DELIVERED_AT, FILE_NAME, LINE_NO, F.struct(*INVOICE_FIELDS).alias("row"))).alias("_m"))
     )
     return best.select(*[F.col(f"_m.{c}").alias(c) for c in DELIVERY_FIELDS], "_m.row.*")
@@ -208,35 +214,41 @@ class DeliveryStream:
         self.files.write(this_batch.groupBy(FILE_NAME).agg(F.min(DELIVERED_AT).alias(DELIVERED_AT)), batch_id)
         self.write_outputs(this_batch, batch_id)
 
+    def of_first_deliveries(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The ``rows`` that stem from the first delivery of their file, as far as the batches before ``before`` tell."""
+        files = self.files.read(rows.sparkSession, before)
+        return rows.join(files.groupBy(FILE_NAME).agg(F.min(DELIVERED_AT).alias(DELIVERED_AT)), list(DELIVERY), "left_semi")
+
     def write_outputs(self, taken: DataFrame, batch_id: int) -> None:
         vendor = F.col("invoicevendorname")
         if "vendor_totals" in self.outputs:
             self.vendor_totals.write(
                 taken.where(vendor.isNotNull())
-                .groupBy(vendor)
+                .groupBy(*DELIVERY, vendor)
                 .agg(F.sum("invoicetotal").alias("total_sum"), F.count("invoicetotal").alias("total_count")),
                 batch_id,
             )
         if "vendor_turnover" in self.outputs:
             self.vendor_turnover.write(
                 taken.where(vendor.isNotNull())
-                .groupBy(vendor)
+                .groupBy(*DELIVERY, vendor)
                 .agg(F.sum(net_contribution(F.col("invoicestatusdesc"), F.col("invoicetotal"))).alias("net_sum"))
                 .where(F.col("net_sum").isNotNull()),
                 batch_id,
             )
         if "day_counts" in self.outputs:
             self.day_counts.write(
-                taken.groupBy(utc_day(F.col(DELIVERED_AT)).alias("delivery_day"), FILE_NAME).agg(
+                taken.groupBy(*DELIVERY, utc_day(F.col(DELIVERED_AT)).alias("delivery_day")).agg(
                     F.count(F.lit(1)).alias("lines")
                 ),
                 batch_id,
             )
         if "store_updates" in self.outputs:
-            self.store_updates.write(latest_per_key(taken), batch_id)
-            keys = self.store_updates.read_batch(taken.sparkSession, batch_id).select(KEY_FIELD)
-            so_far = self.store_updates.read(taken.sparkSession, before=batch_id + 1).join(keys, KEY_FIELD, "left_semi")
-            self.table.upsert(taken.sparkSession, latest_per_key(so_far).select(*INVOICE_FIELDS))
+            self.store_updates.write(latest_per_key(taken, within=DELIVERY), batch_id)
+            so_far = self.store_updates.read(taken.sparkSession, before=batch_id + 1)
+            keys = so_far.join(taken.select(FILE_NAME).distinct(), FILE_NAME, "left_semi").select(KEY_FIELD).distinct()
+            valid = self.of_first_deliveries(so_far, before=batch_id + 1).join(keys, KEY_FIELD, "left_semi")
+            self.table.upsert(taken.sparkSession, latest_per_key(valid).select(*INVOICE_FIELDS))
         if "alerts" in self.outputs:
             late = taken.where(is_late(parse_date(F.col("invoicerecvddate")), parse_date(F.col("invoicedate"))))
             self.alerts.write(late, batch_id)
@@ -260,25 +272,25 @@ class DeliveryStream:
     # Results, read by folding the per-batch partitions
 
     def taken_lines(self, spark: SparkSession) -> DataFrame:
-        return self.lines.read(spark)
+        return self.of_first_deliveries(self.lines.read(spark)).select(*TAKEN_SCHEMA.fieldNames())
 
     def vendor_average(self, spark: SparkSession) -> DataFrame:
         return (
-            self.vendor_totals.read(spark)
+            self.of_first_deliveries(self.vendor_totals.read(spark))
             .groupBy("invoicevendorname")
             .agg(F.try_divide(F.sum("total_sum"), F.sum("total_count")).alias("avg_total"))
         )
 
     def vendor_net_turnover(self, spark: SparkSession) -> DataFrame:
         return (
-            self.vendor_turnover.read(spark)
+            self.of_first_deliveries(self.vendor_turnover.read(spark))
             .groupBy("invoicevendorname")
             .agg(money(F.sum("net_sum")).alias("net_turnover"))
         )
 
     def delivery_counts_by_day(self, spark: SparkSession) -> DataFrame:
         return (
-            self.day_counts.read(spark)
+            self.of_first_deliveries(self.day_counts.read(spark))
             .groupBy("delivery_day")
             .agg(F.countDistinct(FILE_NAME).alias("files"), F.sum("lines").cast("long").alias("lines"))
         )
@@ -288,7 +300,7 @@ class DeliveryStream:
         return above_vendor_average(lines, carry=DELIVERY_FIELDS).select(*DELIVERY_FIELDS, *INVOICE_FIELDS)
 
     def late_alerts(self, spark: SparkSession) -> DataFrame:
-        return self.alerts.read(spark)
+        return self.of_first_deliveries(self.alerts.read(spark)).select(*TAKEN_SCHEMA.fieldNames())
 
     def keyed_table(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)

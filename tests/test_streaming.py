@@ -109,6 +109,23 @@ def test_later_delivery_of_a_taken_file_is_ignored(spark, landing):
     assert both.where(F.col("file_name") == first_file).where(F.col("invoicetotal") == 1.0).count() == 0
 
 
+def test_first_delivery_replaces_a_later_one_read_before_it(spark, odd_dir):
+    """Every file lands again with other vendors and totals, and the two deliveries are read in either order."""
+    lines = read_table(spark, odd_dir, "invoice_deliveries").limit(300)
+    changed = {"delivered_at": F.col("delivered_at") + F.expr("INTERVAL 3 DAYS"), "InvoiceTotal": F.lit("7"), "InvoiceVendorName": F.lit("late")}
+    parts = [lines, lines.withColumns(changed)]
+    found = []
+    for order in (parts, parts[::-1]):
+        stream = DeliveryStream(tempfile.mkdtemp(prefix="run-", dir="/tmp"), OUTPUTS)
+        for batch_id, part in enumerate(order):
+            stream.process_batch(part, batch_id)
+        found.append(results(stream, spark))
+        del found[-1]["messages"]
+    assert found[0] == found[1]
+    assert found[0]["lines"] == rows_of(take_first_deliveries(lines))
+    assert "late" not in {vendor for vendor, _ in found[1]["avg"]}
+
+
 @pytest.mark.parametrize("stop_at", [None, 2])
 def test_one_delivery_over_several_batches_is_taken_whole(spark, odd_dir, stop_at):
     deliveries = read_table(spark, odd_dir, "invoice_deliveries").limit(300)
