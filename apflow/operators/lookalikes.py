@@ -2,15 +2,17 @@
 
 Comparing every name with every other is out of the question, so pairs meet on
 pieces of their keys.  A registered key is cut into two pieces more than edits are
-possible.  Edits can spoil all but two of the pieces, so a near name holds at least
-two of them, each at most as far from its place as there are edits.  One piece can
-therefore be left out: each key drops its most frequent one, such as a legal form.
+possible, so a near name holds at least two of them.  Names meet only where both
+agree: one piece alone, such as a legal form or the end of a trade, is shared by too many.
+
+The two can be chosen so that the edits before, between and after them are at most
+as many as the pieces there.  This bounds how far each lies from its place.
 Pairs that meet are then measured exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apflow.operators.names import cluster_key
@@ -18,57 +20,62 @@ from apflow.session import stored
 
 #: One edit is allowed for so many characters of the longer key.
 CHARS_PER_EDIT = 5
+#: What two keys must agree in to meet: the registered key's length, the edits allowed, and which two pieces hold what.
+MEET = ["length", "edits", "i", "j", "one", "other"]
+
+
+def _cut(text: str, i: str, shift: Column | int = 0) -> Column:
+    """The characters of ``text`` where piece ``i`` of a registered key lies, moved by ``shift``."""
+    start, end = (F.floor((F.col(i) + n) * F.col("length") / (F.col("edits") + 2)) for n in (0, 1))
+    return F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
 
 
-def _piece_count(length: Column) -> Column:
-    """Pieces of a key: two more than the edits possible with any partner, which may itself be longer by those edits."""
-    return F.floor(length / (CHARS_PER_EDIT - 1)) + 2
+def _each(name: str, first: Column | int, last: Column | int) -> Column:
+    """One row for every whole number from ``first`` to ``last``."""
+    first, last = (F.lit(x).cast("int") for x in (first, last))
+    return F.explode(F.when(first <= last, F.sequence(first, last))).alias(name)
 
 
-def _start(i: Column, length: Column) -> Column:
-    return F.floor(i * length / _piece_count(length))
+def _with_two_pieces(keys: DataFrame) -> DataFrame:
+    """Every choice ``i`` < ``j`` of two among the pieces of a key, which are two more than its ``edits``."""
+    return keys.select("*", _each("i", 0, F.col("edits"))).select("*", _each("j", F.col("i") + 1, F.col("edits") + 1))
 
 
 def _pieces(keys: DataFrame) -> DataFrame:
-    """Where the pieces of every registered key lie: ``length``, ``i``, ``piece``, ``registered``."""
+    """Two pieces of every registered key: ``length``, ``edits``, ``i``, ``j``, ``one``, ``other``, ``registered``."""
     length = F.length("registered")
+    most = F.floor(length / (CHARS_PER_EDIT - 1))  # with a partner that is longer by all the edits
     each = keys.where(length >= CHARS_PER_EDIT - 1).select(
-        "registered", length.alias("length"), F.explode(F.sequence(F.lit(0).cast("long"), _piece_count(length) - 1)).alias("i")
+        "registered", length.alias("length"), _each("edits", F.floor(length / CHARS_PER_EDIT), most)
     )
-    start = _start(F.col("i"), F.col("length"))
-    size = _start(F.col("i") + 1, F.col("length")) - start
-    cut = each.withColumn("piece", F.substring("registered", start + 1, size))
-    uses = cut.groupBy("length", "i", "piece").agg(F.count(F.lit(1)).alias("uses"))
-    by_use = Window.partitionBy("registered").orderBy(F.desc("uses"), "i")
-    ranked = cut.join(uses, ["length", "i", "piece"]).withColumn("place", F.row_number().over(by_use))
-    return ranked.where("place > 1").select("length", "i", "piece", "registered")
+    return _with_two_pieces(each).select(*MEET[:4], _cut("registered", "i").alias("one"), _cut("registered", "j").alias("other"), "registered")
 
 
 def _probes(names: DataFrame) -> DataFrame:
-    """What a near registered key could hold of each name: ``length``, ``i``, ``piece``, ``invoiced``."""
-    own = F.length("invoiced")
+    """What a near registered key could hold of each name: ``length``, ``edits``, ``i``, ``j``, ``one``, ``other``, ``invoiced``."""
+    own, length, edits, i, j = F.length("invoiced"), *map(F.col, MEET[:4])
     least = own - F.floor(own / CHARS_PER_EDIT)
     most = F.floor(own * CHARS_PER_EDIT / (CHARS_PER_EDIT - 1))
-    by_length = names.where(own >= CHARS_PER_EDIT - 1).select("invoiced", F.explode(F.sequence(least, most)).alias("length"))
-    length = F.col("length")
-    by_piece = by_length.select("*", F.explode(F.sequence(F.lit(0).cast("long"), _piece_count(length) - 1)).alias("i"))
-    edits = F.floor(F.greatest(length, own) / CHARS_PER_EDIT)
-    shifted = by_piece.select("*", F.explode(F.sequence(-edits, edits)).alias("shift"))
-    start = _start(F.col("i"), length) + F.col("shift")
-    size = _start(F.col("i") + 1, length) - _start(F.col("i"), length)
-    inside = (start >= 0) & (start + size <= own)
-    return shifted.where(inside).select("length", "i", F.substring("invoiced", start + 1, size).alias("piece"), "invoiced").distinct()
+    by_length = names.where(own >= CHARS_PER_EDIT - 1).select("invoiced", _each("length", least, most))
+    by_edits = by_length.withColumn("edits", F.floor(F.greatest(length, own) / CHARS_PER_EDIT))
+    moved = _with_two_pieces(by_edits).select("*", _each("moved", -i, i))
+    both = moved.select("*", _each("further", i + 1 - j, j - i - 1))
+    both = both.where(F.abs(own - length - F.col("moved") - F.col("further")) <= edits + 1 - j)
+    one, other = _cut("invoiced", "i", F.col("moved")), _cut("invoiced", "j", F.col("moved") + F.col("further"))
+    return both.select(*MEET[:4], one.alias("one"), other.alias("other"), "invoiced")
 
 
 def near_keys(names: DataFrame, register: DataFrame) -> DataFrame:
     """Each pair of ``invoiced`` and ``registered`` keys with few enough edits between them, and their ``distance``.
 
     Both tables hold distinct keys; equal keys count as a pair with distance 0 from 4 characters on.
+    The pieces take little space but meet many times, so they are dealt into a fixed number of
+    partitions, which Spark does not merge by their size.
     """
-    met = _probes(names).join(_pieces(register), ["length", "i", "piece"]).select("invoiced", "registered").distinct()
-    distance = F.levenshtein("invoiced", "registered")
-    longer = F.greatest(F.length("invoiced"), F.length("registered"))
-    return met.withColumn("distance", distance).where(F.col("distance") * CHARS_PER_EDIT <= longer)
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = _probes(names).repartition(parts, *MEET).join(_pieces(register).repartition(parts, *MEET), MEET)
+    distance = F.call_function("levenshtein", F.col("invoiced"), F.col("registered"), F.col("edits").cast("int"))
+    return met.select("invoiced", "registered", distance.alias("distance")).where("distance >= 0").distinct()
 
 
 def vendor_register_lookalikes(raw: DataFrame, register: DataFrame, column: str = "InvoiceVendorName") -> DataFrame:

@@ -45,6 +45,14 @@ def test_near_keys_equal_a_comparison_of_all_pairs(spark):
     assert {(r.invoiced, r.registered, r.distance) for r in found.collect()} == {w for w in want if 5 * w[2] <= max(len(w[0]), len(w[1]))}
 
 
+def test_few_small_keys_are_compared_in_many_tasks(spark):
+    """Keys take little space however many pairs meet, so Spark must not merge their partitions by size."""
+    names, register = (spark.createDataFrame([("acme plumbing ltd",)], f"{c} string") for c in ("invoiced", "registered"))
+    near = lookalikes.near_keys(names, register)
+    assert [r.distance for r in near.collect()] == [0]
+    assert near._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
+
+
 def test_lookalikes_of_unregistered_vendors(spark):
     raw = spark.createDataFrame([("Skoda Ltd",), ("Skodda Works Ltd",), ("skodda works ltd",), (None,), ("--",), ("Skodda Works Ltd",)], "InvoiceVendorName string")
     register = spark.createDataFrame([("V1", "Škoda Limited"), ("V2", "ŠKODA Works, Ltd."), ("V3", "Skoda-Works Ltd"), ("V4", None)], "vendor_code string, vendor_name string")
