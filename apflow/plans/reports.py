@@ -120,12 +120,18 @@ def above_vendor_average(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def above_vendor_average_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same rows through a SQL view and a correlated subquery, as the job's SQL users write it."""
-    view = "typed_invoices"
+    """The same rows through SQL views and a correlated subquery, as the job's SQL users write it.
+
+    The subquery looks up stored averages.  If it aggregated the invoices itself, Spark could not
+    split the rows of a large vendor in the join.
+    """
+    view, means = "typed_invoices", "vendor_averages"
     _typed(spark, base_dir).createOrReplaceTempView(view)
+    average = spark.sql(f"SELECT invoicevendorname, avg(invoicetotal) AS avg_total FROM {view} GROUP BY invoicevendorname")
+    stored(average, "vendor-averages").createOrReplaceTempView(means)
     return spark.sql(
-        f"SELECT * FROM {view} i1 WHERE i1.invoicetotal > "
-        f"(SELECT avg(i2.invoicetotal) FROM {view} i2 WHERE i1.invoicevendorname = i2.invoicevendorname)"
+        f"SELECT * FROM {view} i WHERE EXISTS "
+        f"(SELECT 1 FROM {means} v WHERE v.invoicevendorname = i.invoicevendorname AND i.invoicetotal > v.avg_total)"
     )
 
 

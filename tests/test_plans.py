@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from apflow.operators import averages, keyed, lateness, quality, turnover
+from apflow.plans import reports
 from apflow.sources.extracts import read_table, typed_invoices
 
 
@@ -56,6 +57,12 @@ def test_small_averages_join_without_moving_invoices(spark, small_dir):
     assert "hashpartitioning" not in p
 
 
+def test_sql_average_join_can_split_a_large_vendor(spark, small_dir):
+    """Spark splits a large group only where nothing but a sort lies between the shuffles and the join."""
+    p = plan(reports.above_vendor_average_sql(spark, small_dir))
+    assert "Join" in p and "Aggregate" not in p
+
+
 def test_each_date_text_is_matched_once(spark, small_dir):
     typed = typed_invoices(read_table(spark, small_dir, "ap_invoices"))
     physical = lateness.late_invoices(typed)._jdf.queryExecution().executedPlan().toString()
