@@ -6,6 +6,8 @@ import collections
 
 from pyspark.sql import functions as F
 
+from apflow.operators import links
+from apflow.operators.components import connected_components
 from apflow.operators.links import invoice_link_components
 from apflow.operators.names import cluster_key, vendor_name_clusters
 from apflow.operators.risk import holdout_auc, score_open_invoices
@@ -52,6 +54,20 @@ def test_components_small_graph(spark):
     assert got["C"] == ("A", 3) and got["F"] == ("E", 2) and got["h"] == ("H", 2)
 
 
+def test_only_orders_that_share_an_invoice_are_searched(spark, monkeypatch):
+    searched = []
+
+    def search(edges, a, b):
+        searched.extend(tuple(r) for r in edges.select(a, b).collect())
+        return connected_components(edges, a, b)
+
+    monkeypatch.setattr(links, "connected_components", search)
+    pairs = [(f"I{i}", f"P{i // 3}") for i in range(30)] + [("I0", "P5"), ("I0", "P5"), ("P1", None)]
+    got = links.invoice_link_components(spark.createDataFrame(pairs, "InvoiceNo string, PONo string"))
+    assert {r.invoiceno: (r.component, r.component_invoices) for r in got.collect()} == union_find_components(pairs)
+    assert set(searched) == {("P0", "P5")}
+
+
 def test_components_match_brute_force_on_odd_rows(spark, odd_dir):
     raw = read_table(spark, odd_dir, "ap_invoices")
     got = {r.invoiceno: (r.component, r.component_invoices) for r in invoice_link_components(raw).collect()}
