@@ -5,9 +5,14 @@ removed when a window that covers it also starts in a document with a smaller
 id; overlapping windows merge into maximal intervals.
 
 Documents are cut into blocks by ranges of their id, so a window's first owner
-lies in the lowest block that holds it.  Each block sends each distinct hash
+lies in the lowest block that holds it.  Each block sends distinct hashes
 once and learns, with one bit for each, which ones a lower block holds too (see ``exchange``).
 
+Most windows occur in one block only and need not be sent.  To find the others, blocks first
+compare marks.  A window's mark is the least hash among the runs of half its length inside it,
+so equal windows have equal marks, and about thirteen neighbours share one.  Only windows whose
+mark another block holds too are then sent.
+
 A window is told by two independent hashes of together 96 bits.  One of 64 bits
 alone would take some different windows for equal in a corpus of many terabytes.
 """
@@ -19,6 +24,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +38,7 @@ WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 #: Bits of a hash that one dealing looks at.
 DIGIT = FAN.bit_length() - 1
+ASK_NONE = pa.table({"asker": pa.array([], pa.int64()), "share": pa.array([], pa.int64()), "items": pa.array([], pa.binary())})
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -61,6 +68,17 @@ def _second(words: np.ndarray, window: int) -> np.ndarray:
     return (window_hashes(mixed, window, BASES[1]) >> np.uint64(32)).astype(np.uint32)
 
 
+def _marks(words: np.ndarray, window: int) -> np.ndarray:
+    """The mark of every window, mixed so that marks are spread evenly."""
+    part = max(1, window // 2)
+    least, wide = window_hashes(words, part), 1
+    while wide < window - part + 1:
+        step = min(wide, window - part + 1 - wide)
+        least, wide = np.minimum(least[:-step], least[step:]), wide + step
+    mixed = least * np.uint64(BASES[1])
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 def in_order(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A stable order of pairs of hashes, and which pairs in that order differ from the one before."""
     order = np.lexsort((second, first)).astype(np.int32)
@@ -103,12 +121,12 @@ def _merge(asked: list[bytes], level: int) -> list[tuple[int, bytes]]:
     return [(digit, _packed(first[at], second[at])) for digit, at in _dealt(first, level + 1)]
 
 
-def _answer(asked: list[bytes], above: dict[int, bytes] | None, level: int) -> list[bytes]:
-    """For each block, which of its windows a lower block holds too."""
+def _answer(asked: list[bytes], above: dict[int, bytes] | None, level: int, anywhere: bool = False) -> list[bytes]:
+    """For each block, which of its windows a lower block holds too, or any other block (``anywhere``)."""
     sizes, first, second = _joined(asked)
     order, new = in_order(first, second)
     held = np.zeros(len(order), bool)
-    held[order] = ~new
+    held[order] = ~new | ~np.append(new[1:], True) if anywhere else ~new
     if above is not None:
         shares = _dealt(first[order[new]], level + 1)
         lower = np.concatenate([np.unpackbits(np.frombuffer(above[i], np.uint8), count=at.stop - at.start) for i, at in shares])
@@ -116,27 +134,63 @@ def _answer(asked: list[bytes], above: dict[int, bytes] | None, level: int) -> l
     return [np.packbits(x).tobytes() for x in np.split(held, np.cumsum(sizes)[:-1])]
 
 
+def _shared(asked: list[bytes], above: dict[int, bytes] | None, level: int) -> list[bytes]:
+    """For each block, which of its marks another block holds too."""
+    return _answer(asked, above, level, anywhere=True)
+
+
+def _told(items: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The bits that answer a block's sorted items."""
+    shares, told = dict(_dealt(items, 0)), np.zeros(len(items), bool)
+    for share, bits in zip(answers["share"].to_pylist(), answers["answer"].to_pylist(), strict=True):
+        at = shares[share]
+        told[at] = np.unpackbits(np.frombuffer(bits, np.uint8), count=at.stop - at.start).astype(bool)
+    return told
+
+
+def _asks(block: int, first: np.ndarray, second: np.ndarray) -> pa.Table:
+    dealt = _dealt(first, 0)
+    return pa.table(
+        {
+            "asker": pa.array([block] * len(dealt), pa.int64()),
+            "share": pa.array([i for i, _ in dealt], pa.int64()),
+            "items": pa.array([_packed(first[at], second[at]) for _, at in dealt], pa.binary()),
+        }
+    )
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    words = text.split()
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class _Block:
     """The windows of a block of documents, in the order of its rows."""
 
     def __init__(self, rows: pa.Table, window: int) -> None:
         self.texts = [x or b"" for x in rows["text"].cast(pa.binary()).to_pylist()]
-        first, second, self.n_words, self.rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [], []
+        first, second, marks = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)]
+        self.n_words, self.rows = [], []
         for row, text in enumerate(self.texts):
-            words = text.split()
-            self.n_words.append(len(words))
-            if len(words) >= window:
-                found = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+            found = _word_hashes(text)
+            self.n_words.append(len(found))
+            if len(found) >= window:
                 first.append(window_hashes(found, window))
                 second.append(_second(found, window))
+                marks.append(_marks(found, window))
                 self.rows.append(row)
         self.starts = np.cumsum([len(x) for x in first])
-        self.first, self.second = np.concatenate(first), np.concatenate(second)
+        self.first, self.second, self.marks = np.concatenate(first), np.concatenate(second), np.concatenate(marks)
         self.order, self.new = in_order(self.first, self.second)
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct windows, sorted."""
-        at = self.order[self.new]
+    def sent(self, answers: pa.Table) -> np.ndarray:
+        """Which of the distinct windows, in order, have a mark that another block holds too."""
+        marks, which = np.unique(self.marks, return_inverse=True)
+        return _told(marks, answers)[which][self.order[self.new]]
+
+    def distinct(self, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct windows that are sent, sorted."""
+        at = self.order[self.new][sent]
         return self.first[at], self.second[at]
 
     def repeated(self, held: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -150,17 +204,21 @@ class _Block:
         return found
 
 
-def _ask(window: int) -> Callable[[pa.Table], pa.Table]:
+def _ask_marks(window: int) -> Callable[[pa.Table], pa.Table]:
     def ask(rows: pa.Table) -> pa.Table:
-        first, second = _Block(rows, window).distinct()
-        dealt = _dealt(first, 0)
-        return pa.table(
-            {
-                "asker": pa.array([rows["block"][0].as_py()] * len(dealt), pa.int64()),
-                "share": pa.array([i for i, _ in dealt], pa.int64()),
-                "items": pa.array([_packed(first[at], second[at]) for _, at in dealt], pa.binary()),
-            }
-        )
+        found = [_word_hashes(x or b"") for x in rows["text"].cast(pa.binary()).to_pylist()]
+        marks = np.unique(np.concatenate([np.zeros(0, np.uint64), *[_marks(x, window) for x in found if len(x) >= window]]))
+        return _asks(rows["block"][0].as_py(), marks, np.zeros(len(marks), np.uint32))
+
+    return ask
+
+
+def _ask(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def ask(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        if not len(shared):
+            return ASK_NONE
+        block = _Block(rows, window)
+        return _asks(rows["block"][0].as_py(), *block.distinct(block.sent(shared)))
 
     return ask
 
@@ -188,12 +246,10 @@ def _without(text: bytes, intervals: list[tuple[int, int]]) -> bytes:
 def _remove(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def remove(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, window)
-        first, _ = block.distinct()
-        shares = dict(_dealt(first, 0))
-        held = np.zeros(len(first), bool)
-        for share, bits in zip(answers["share"].to_pylist(), answers["answer"].to_pylist(), strict=True):
-            at = shares[share]
-            held[at] = np.unpackbits(np.frombuffer(bits, np.uint8), count=at.stop - at.start).astype(bool)
+        of_marks = answers["of_marks"]
+        sent = block.sent(answers.filter(of_marks))
+        held = np.zeros(len(sent), bool)
+        held[sent] = _told(block.distinct(sent)[0], answers.filter(pc.invert(of_marks)))
         repeated = block.repeated(held, rows["doc_id"].to_numpy())
         removed: list[list[tuple[int, int]]] = [[] for _ in block.texts]
         for i, row in enumerate(block.rows):
@@ -243,9 +299,11 @@ def remove_repeated_passages(
         text.alias("text"),
         F.struct(*others).alias("row"),
     )
-    asked = blocked.groupBy("block").applyInArrow(_ask(window), ASK)
     askers = (-(-n // len(quantiles)) if quantiles else 1) * max(1, len(quantiles))
-    answers = exchange(asked, askers, _merge, _answer)
+    shared = exchange(blocked.groupBy("block").applyInArrow(_ask_marks(window), ASK), askers, _merge, _shared)
+    asked = blocked.groupBy("block").cogroup(shared.groupBy("asker")).applyInArrow(_ask(window), ASK)
+    held = exchange(asked, askers, _merge, _answer)
+    answers = shared.withColumn("of_marks", F.lit(True)).unionByName(held.withColumn("of_marks", F.lit(False)))
     interval = StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])
     schema = StructType(
         [

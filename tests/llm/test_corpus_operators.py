@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -236,6 +237,27 @@ def test_many_small_blocks_give_the_same_result(docs, rows):
     assert collections.Counter(map(str, cut[0].collect())) == collections.Counter(map(str, cut[1].collect()))
 
 
+def test_blocks_send_only_windows_that_others_may_hold():
+    """Made-up texts without a common passage: blocks compare few marks and then send nothing."""
+    texts = [" ".join(f"{name}{i}" for i in range(5_000)) for name in "ab"]
+    blocks = [pa.table({"block": [i], "doc_id": [i], "text": [t]}) for i, t in enumerate([*texts, texts[0][-900:]])]
+
+    def sent(blocks):
+        asked = [substrings._ask_marks(50)(b).to_pylist() for b in blocks]
+        shares = {r["share"] for a in asked for r in a}
+        answers = [[] for _ in blocks]
+        for share in shares:
+            found = [(i, r["items"]) for i, a in enumerate(asked) for r in a if r["share"] == share]
+            for (i, _), bits in zip(found, substrings._shared([x for _, x in found], None, 0), strict=True):
+                answers[i].append({"share": share, "answer": bits})
+        windows = [substrings._ask(50)(b, pa.Table.from_pylist(a)) for b, a in zip(blocks, answers, strict=True)]
+        return [sum(len(substrings._unpacked(x)[0]) for x in w["items"].to_pylist()) for w in windows]
+
+    assert sent(blocks[:2]) == [0, 0]
+    first, other, copy = sent(blocks)
+    assert other == 0 and 0 < copy <= first < 200
+
+
 def test_windows_with_one_equal_hash_are_told_apart():
     """Made-up windows of two blocks whose first hashes collide; only those that also agree in the second are repeats."""
     first = np.array([5, 5, 9, 9 << 40], np.uint64)
